@@ -131,7 +131,8 @@ def equal_rowcount(a: DataFrame, b: DataFrame, by: list[str] | None = None,
     count_a, count_b = F.col("count_a"), F.col("count_b")
     if strict:
         count_a, count_b = F.coalesce(count_a, F.lit(0)), F.coalesce(count_b, F.lit(0))
-    return joined.withColumn("diff_count", F.abs(count_a - count_b))
+    keys = [f"{k}_a" for k in by] + [f"{k}_b" for k in by]
+    return joined.select(*keys, "count_a", "count_b", F.abs(count_a - count_b).alias("diff_count"))
 
 
 def fewer_rows_than(a: DataFrame, b: DataFrame, by: list[str] | None = None,
@@ -156,7 +157,9 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, by: list[str] | None = None,
     if strict:
         x, y = F.coalesce(x, F.lit(0)), F.coalesce(y, F.lit(0))
     delta = (F.when(x > y, x - y).when(x == y, F.lit(1)).when(x < y, F.lit(0))).cast("long")
-    return joined.withColumn("row_count_delta", delta)
+    keys = [f"{k}_a" for k in by] + [f"{k}_b" for k in by]
+    return joined.select(*keys, "count_our_model", "count_comparison_model",
+                         delta.alias("row_count_delta"))
 
 
 def relationships_where(df: DataFrame, column: str, to: DataFrame, field: str,
