@@ -33,6 +33,11 @@ def jobs() -> dict[str, Job]:
         "load_latest_bridges_tunnels": warehouse.run_load_latest_bridges_tunnels,
         "load_latest_stations": warehouse.run_load_latest_stations,
         "quality_report": checks.quality_report,
+        "land_subway_pages": warehouse.run_land_subway_pages,
+        "land_bus_pages": warehouse.run_land_bus_pages,
+        "ingest_audit": warehouse.run_ingest_audit,
+        "resume_backfill": warehouse.run_resume_backfill,
+        "extract_run_report": warehouse.run_extract_run_report,
     }
     for name in ("extract_month_windows", "dedupe_stations_latest", "union_hourly_feeds",
                  "union_raw_by_pattern", "pivot_payment_methods", "unpivot_bridge_classes",

@@ -237,3 +237,38 @@ def run_refresh_marts(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF,
                                         f"{base}/raw/{table}")
     models = refresh_models(spark, raw_tables, f"{base}/marts", as_of)
     return model_row_counts({name: models[name] for name in MODEL_NAMES})
+
+
+# ---------------------------------------------------------------- landing and extraction
+
+def _land(spark: SparkSession, tables_dir: str, dataset: str, out_dir: str | None) -> DataFrame:
+    from farebox.sources.landing import land_pages
+    from farebox.sources.tables import read_table
+    base = out_dir.rstrip("/") if out_dir else workspace(spark, "landing", dataset)
+    pages = read_table(spark, tables_dir, "api_pages")
+    return land_pages(spark, pages, dataset, f"{base}/{dataset}", f"{base}/quarantine/{dataset}")
+
+
+def run_land_subway_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _land(spark, tables_dir, "subway_hourly", out_dir)
+
+
+def run_land_bus_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _land(spark, tables_dir, "bus_hourly", out_dir)
+
+
+def run_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farebox.sources.landing import ingest_audit
+    return ingest_audit({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
+
+
+def run_resume_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farebox.sources.landing import month_states
+    from farebox.sources.tables import read_table
+    return month_states(read_table(spark, tables_dir, "extract_log"))
+
+
+def run_extract_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from farebox.sources.landing import run_report
+    from farebox.sources.tables import read_table
+    return run_report(read_table(spark, tables_dir, "extract_log"))
