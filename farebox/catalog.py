@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import checks, reports, warehouse
+from farebox.plans import checks, history, reports, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -38,6 +38,11 @@ def jobs() -> dict[str, Job]:
         "ingest_audit": warehouse.run_ingest_audit,
         "resume_backfill": warehouse.run_resume_backfill,
         "extract_run_report": warehouse.run_extract_run_report,
+        "compare_runs_hourly": history.run_compare_runs_hourly,
+        "station_snapshot_changes": history.run_station_snapshot_changes,
+        "station_history_scd2": history.run_station_history_scd2,
+        "merge_subway_hourly_latest": history.run_merge_subway_hourly_latest,
+        "incremental_refresh_hourly_mart": history.run_incremental_refresh_hourly_mart,
     }
     for name in ("extract_month_windows", "dedupe_stations_latest", "union_hourly_feeds",
                  "union_raw_by_pattern", "pivot_payment_methods", "unpivot_bridge_classes",
