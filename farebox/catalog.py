@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import checks, history, reports, warehouse
+from farebox.plans import checks, history, network, reports, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -43,6 +43,11 @@ def jobs() -> dict[str, Job]:
         "station_history_scd2": history.run_station_history_scd2,
         "merge_subway_hourly_latest": history.run_merge_subway_hourly_latest,
         "incremental_refresh_hourly_mart": history.run_incremental_refresh_hourly_mart,
+        "route_connected_components": network.run_route_connected_components,
+        "station_hops_from_hub": network.run_station_hops_from_hub,
+        "station_pair_distances": network.run_station_pair_distances,
+        "nearest_station": network.run_nearest_station,
+        "quarantine_bad_hourly_rows": warehouse.run_quarantine_bad_hourly_rows,
     }
     for name in ("extract_month_windows", "dedupe_stations_latest", "union_hourly_feeds",
                  "union_raw_by_pattern", "pivot_payment_methods", "unpivot_bridge_classes",

@@ -88,3 +88,40 @@ def stg_stations(raw: DataFrame) -> DataFrame:
         decimal_value("longitude").alias("longitude"),
         F.col("ada").eqNullSafe("1").alias("is_ada_accessible"),
     )
+
+
+# Shapes a raw hourly row must have to be staged: the stamp form and a signed decimal count.
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
+STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
+COUNT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+
+
+def subway_row_problem(raw: DataFrame):
+    """The first reason a raw subway row cannot be staged, or NULL for a good row."""
+    ts, sid = F.col("transit_timestamp"), F.col("station_complex_id")
+    r, t = F.col("ridership"), F.col("transfers")
+    parsed = F.try_to_timestamp(ts, F.lit(STAMP_FORMAT))
+    bad_count = ((r.isNotNull() & ~r.rlike(COUNT_PATTERN)) | (t.isNotNull() & ~t.rlike(COUNT_PATTERN)))
+    negative = (r.try_cast("double") < 0) | (t.try_cast("double") < 0)
+    return (F.when(ts.isNull(), "missing_timestamp")
+            .when(~ts.rlike(STAMP_PATTERN) | parsed.isNull(), "bad_timestamp")
+            .when(sid.isNull(), "missing_station")
+            .when(bad_count, "bad_count")
+            .when(F.coalesce(negative, F.lit(False)), "negative_count"))
+
+
+def split_bad_rows(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Write good rows to ``root/clean`` and bad rows with their reason to ``root/quarantine``.
+
+    One scan and one write: rows are tagged once and written partitioned by their verdict, so the
+    two tables together hold every input row exactly once.
+    """
+    tagged = raw.withColumn("reason", subway_row_problem(raw))
+    verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    (tagged.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict")
+     .parquet(root))
+    spark = raw.sparkSession
+    schema = tagged.schema
+    clean = spark.read.schema(schema).parquet(f"{root}/verdict=clean").drop("reason")
+    quarantine = spark.read.schema(schema).parquet(f"{root}/verdict=quarantine")
+    return clean, quarantine

@@ -272,3 +272,14 @@ def run_extract_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     from farebox.sources.landing import run_report
     from farebox.sources.tables import read_table
     return run_report(read_table(spark, tables_dir, "extract_log"))
+
+
+def run_quarantine_bad_hourly_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split raw subway rows into a clean table and a quarantine table; returns the quarantine."""
+    from farebox.sources.tables import has_files
+    root = f"{out_dir.rstrip('/')}/subway_validation" if out_dir else workspace(spark, "subway_validation")
+    raw_df = read_raw(spark, tables_dir, "raw_subway_hourly")
+    clean, quarantine = staging.split_bad_rows(raw_df, root)
+    if not has_files(spark, f"{root}/verdict=quarantine"):
+        return spark.createDataFrame([], raw_df.withColumn("reason", F.lit("x")).schema)
+    return quarantine

@@ -59,9 +59,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -71,9 +71,21 @@ def _norm(v):
     return v
 
 
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
 def normalized(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same_rows(spark_df, duck_rel):
@@ -83,4 +95,4 @@ def assert_same_rows(spark_df, duck_rel):
     want = normalized(duck_rel.fetchall())
     assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first differing row: {g} vs {w}"
+        assert _close(g, w), f"first differing row: {g} vs {w}"
