@@ -28,9 +28,23 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _ansi_enabled() -> bool:
+    from pyspark.sql import SparkSession
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return False
+    return str(spark.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
+
+
 def strict_cast(c: Column | str, data_type: str, what: str = "value") -> Column:
-    """Cast that fails the job on present-but-unreadable text, independent of ANSI mode."""
+    """Cast that fails the job on present-but-unreadable text, independent of ANSI mode.
+
+    Under ANSI mode a plain cast already raises on unreadable text (and is the cheapest form);
+    otherwise the cast is guarded explicitly.
+    """
     c = col_of(c)
+    if _ansi_enabled():
+        return c.cast(data_type)
     typed = c.try_cast(data_type)
     return F.when(c.isNotNull() & typed.isNull(),
                   F.raise_error(F.concat(F.lit(f"cannot read {what} as {data_type}: "), c.cast("string")))
