@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import checks, history, network, reports, warehouse
+from farebox.plans import checks, daily, forecast, history, network, reports, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -48,6 +48,8 @@ def jobs() -> dict[str, Job]:
         "station_pair_distances": network.run_station_pair_distances,
         "nearest_station": network.run_nearest_station,
         "quarantine_bad_hourly_rows": warehouse.run_quarantine_bad_hourly_rows,
+        "forecast_daily_ridership": forecast.run_forecast_daily_ridership,
+        "daily_refresh": daily.run_daily_refresh,
     }
     for name in ("extract_month_windows", "dedupe_stations_latest", "union_hourly_feeds",
                  "union_raw_by_pattern", "pivot_payment_methods", "unpivot_bridge_classes",
