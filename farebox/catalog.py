@@ -60,7 +60,8 @@ def jobs() -> dict[str, Job]:
                  "rolling_7day_mode_ridership", "mode_yoy_monthly", "payment_mix_by_borough_month",
                  "daily_vs_hourly_reconciliation", "bridges_weekly_traffic", "bridges_holiday_effect",
                  "station_share_of_borough", "station_hour_grid_fill",
-                 "approx_station_hourly_quantiles", "approx_active_station_hours"):
+                 "approx_station_hourly_quantiles", "approx_active_station_hours",
+                 "bus_route_share_of_day", "station_accessibility_coverage", "bridge_plaza_anomalies"):
         out[name] = getattr(reports, name)
     for name in checks.CHECKS:
         out[name] = checks.CHECKS[name][0]

@@ -321,3 +321,49 @@ def extract_month_windows(spark: SparkSession, tables_dir: str, start_date="2024
 
 def newest_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_snapshot(raw(spark, tables_dir, "raw_stations"))
+
+
+def bus_route_share_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bus route's share of the day's bus ridership (routes compared exactly, every run)."""
+    per_route = (typed_bus(spark, tables_dir).groupBy("transit_date", "bus_route")
+                 .agg(F.coalesce(F.sum("ridership"), F.lit(0)).alias("route_ridership")))
+    w = Window.partitionBy("transit_date")
+    return (per_route.withColumn("day_ridership", F.sum("route_ridership").over(w))
+            .withColumn("share", safe_ratio("route_ridership", "day_ridership")))
+
+
+def station_accessibility_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly subway ridership per borough at stations fully accessible in the newest snapshot.
+
+    A complex counts as accessible when any of its rows in the newest snapshot has ``ada = '1'``;
+    the snapshot is reduced to one row per complex before the (size-checked broadcast) join, so a
+    complex listed twice never doubles ridership.
+    """
+    from farebox.sources.tables import bounded_broadcast
+    stations = (newest_stations(spark, tables_dir).groupBy(F.col("complex_id").alias("station_complex_id"))
+                .agg(F.max(F.col("ada").eqNullSafe("1")).alias("accessible")))
+    per_station = (typed_subway(spark, tables_dir)
+                   .groupBy(_month().alias("month_start"), "borough", "station_complex_id")
+                   .agg(F.coalesce(F.sum("ridership"), F.lit(0)).alias("ridership")))
+    joined = per_station.join(bounded_broadcast(stations), "station_complex_id", "left")
+    acc = F.coalesce(F.col("accessible"), F.lit(False))
+    out = joined.groupBy("month_start", "borough").agg(
+        F.sum("ridership").alias("total_ridership"),
+        F.sum(F.when(acc, F.col("ridership")).otherwise(0)).alias("accessible_ridership"),
+        F.count_if(acc).alias("accessible_stations"),
+        F.count(F.lit(1)).alias("stations"))
+    return out.withColumn("accessible_share", safe_ratio("accessible_ridership", "total_ridership"))
+
+
+def bridge_plaza_anomalies(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
+    """Plaza-days whose total is more than ``threshold`` standard deviations from the plaza's
+    mean for that weekday (newest-run data, weekday as sent, null totals left out)."""
+    b = typed_bridges(spark, tables_dir, latest=True).where(F.col("total_traffic").isNotNull())
+    stats = (b.groupBy("plaza", "day_of_week")
+             .agg(F.avg("total_traffic").alias("weekday_mean"),
+                  F.stddev_samp("total_traffic").alias("weekday_stddev")))
+    z = F.try_divide(F.col("total_traffic") - F.col("weekday_mean"), F.col("weekday_stddev"))
+    return (b.join(stats, ["plaza", "day_of_week"])
+            .select("plaza", "collection_date", "day_of_week", "total_traffic", "weekday_mean",
+                    "weekday_stddev", z.alias("z_score"))
+            .where(F.abs(F.col("z_score")) > threshold))
