@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import rounded_count, wallclock
 from farebox.operators import quality as Q
 from farebox.plans.warehouse import hourly_station_fact, latest_raw, raw, typed_bridges, typed_subway
 from farebox.sources.tables import read_table, workspace, write_table
@@ -161,12 +162,57 @@ CHECKS = {
 }
 
 
-def quality_summary(spark: SparkSession, tables_dir: str, checks: dict | None = None) -> DataFrame:
-    """``(check_name, failures, status)`` for every check, as one lazy union of aggregates."""
+# Checks answered together by one per-station aggregate over the raw subway rows.
+STATION_PROFILE_CHECKS = ("check_station_has_ridership", "check_ridership_not_constant", "check_feed_recency",
+                          "check_staged_vs_raw_rowcount", "check_station_cardinality")
+
+
+def station_profile_failures(spark: SparkSession, tables_dir: str, as_of: str = RECENCY_AS_OF) -> DataFrame:
+    """Failure counts of the five station-grouped checks from a single scan of the subway feed.
+
+    One partial aggregation per station yields raw and typed row counts, the non-NULL and distinct
+    ridership counts and the latest stamp; each check's failure count follows from those per-station
+    figures exactly as from its own violations.
+    """
+    raw_rows = raw(spark, tables_dir, "raw_subway_hourly")
+    ts = F.col("transit_timestamp")
+    stamp = F.when(ts.isNotNull(), wallclock(ts))
+    rides = F.when(ts.isNotNull(), rounded_count("ridership"))
+    per_station = raw_rows.groupBy("station_complex_id").agg(
+        F.count(F.lit(1)).alias("n_raw"), F.count(stamp).alias("n_typed"), F.count(rides).alias("n_rides"),
+        F.count_distinct(rides).alias("n_values"), F.max(stamp).alias("latest"))
+    threshold = F.timestamp_add("DAY", F.lit(-7), F.lit(as_of).cast("timestamp_ntz"))
+    typed_group = F.col("n_typed") > 0
+    sid = F.col("station_complex_id")
+    diff = F.abs(F.col("n_raw") - F.col("n_typed"))
+    out = per_station.agg(
+        F.count_if(typed_group & (F.col("n_rides") == 0)).alias("check_station_has_ridership"),
+        F.count_if(typed_group & (F.col("n_values") == 1)).alias("check_ridership_not_constant"),
+        F.count_if(typed_group & (F.col("latest") < threshold)).alias("check_feed_recency"),
+        F.coalesce(F.sum(F.when(typed_group & sid.isNotNull(), diff)), F.lit(0)).alias("check_staged_vs_raw_rowcount"),
+        F.coalesce(F.sum(F.when(~typed_group, 1).when(diff > 0, 2).otherwise(0)), F.lit(0))
+        .alias("check_station_cardinality"))
+    stack = ", ".join(f"'{n}', cast(`{n}` as bigint)" for n in STATION_PROFILE_CHECKS)
+    return (out.selectExpr(f"stack({len(STATION_PROFILE_CHECKS)}, {stack}) as (check_name, failures)")
+            .withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass")))
+
+
+def quality_summary(spark: SparkSession, tables_dir: str, checks: dict | None = None,
+                    fuse: bool = True) -> DataFrame:
+    """``(check_name, failures, status)`` for every check, as one lazy union of aggregates.
+
+    With ``fuse`` the station-grouped checks share one scan (``station_profile_failures``).
+    """
+    chosen = checks or CHECKS
     rows = []
-    for name, (job, failures) in (checks or CHECKS).items():
+    fused = fuse and all(n in chosen for n in STATION_PROFILE_CHECKS)
+    for name, (job, failures) in chosen.items():
+        if fused and name in STATION_PROFILE_CHECKS:
+            continue
         fail: Column | None = failures() if failures else None
         rows.append(Q.check_summary(name, job(spark, tables_dir), fail))
+    if fused:
+        rows.append(station_profile_failures(spark, tables_dir))
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 

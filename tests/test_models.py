@@ -225,3 +225,27 @@ def test_error_class_is_spark_error(spark):
     raw = subway_rows(spark, [{"transit_timestamp": "not a stamp"}])
     with pytest.raises(PySparkException):
         staging.stg_subway_hourly(raw).collect()
+
+
+def test_json_pages_and_run_folders(spark):
+    import json
+    import os
+    from farebox.sources.landing import land_snapshot, read_json_pages
+    from farebox.sources.loading import read_run_folders
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/pages")
+    with open(f"{work}/pages/p1.json", "w") as fh:
+        json.dump([{"transit_timestamp": "2024-01-01T00:00:00.000", "bus_route": "B1", "ridership": "3",
+                    "note": "extra field"}, {"bus_route": "B2"}], fh)
+    recs = read_json_pages(spark, f"{work}/pages", "bus_hourly").collect()
+    assert len(recs) == 2 and recs[1].transit_timestamp is None and recs[0].ridership == "3"
+    raw = subway_rows(spark, [{"transit_timestamp": "2024-01-01T00:00:00.000", "station_complex_id": "1"}])
+    for run in ("2025-01-02", "2025-01-06"):
+        raw.drop("run_date", "chunk").coalesce(1).write.parquet(f"{work}/runs/{run}")
+    out = read_run_folders(spark, f"{work}/runs", "raw_subway_hourly")
+    assert sorted(r.run_date for r in out.collect()) == ["2025-01-02", "2025-01-06"]
+    assert out.columns == RAW_SUBWAY_HOURLY.fieldNames()
+    stations = spark.createDataFrame([("1", "A")], "complex_id string, display_name string")
+    land_snapshot(stations, f"{work}/stations", "2025-01-02")
+    land_snapshot(stations, f"{work}/stations", "2025-01-02")
+    assert spark.read.parquet(f"{work}/stations").count() == 1

@@ -186,3 +186,13 @@ def test_grid_fill_is_complete(spark):
     assert grid.count() == stations * ((hi - lo).days + 1) * 24
     assert grid.agg(F.sum("ridership")).first()[0] == \
         typed.where(F.col("station_complex_id").isNotNull()).agg(F.sum("ridership")).first()[0]
+
+
+def test_fused_station_checks_equal_each_check(spark):
+    from farebox.plans import checks
+    for folder in ("sf0.001", "odd"):
+        path = tables_dir(folder)
+        subset = {n: checks.CHECKS[n] for n in checks.STATION_PROFILE_CHECKS}
+        fused = {r.check_name: r.failures for r in checks.station_profile_failures(spark, path).collect()}
+        single = {r.check_name: r.failures for r in checks.quality_summary(spark, path, subset, fuse=False).collect()}
+        assert fused == single, folder
