@@ -1,0 +1 @@
+"""Transit ridership analytics on Spark: landing, loading, typed models, reports and data checks."""

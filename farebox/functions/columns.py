@@ -99,7 +99,3 @@ def week_start(d: Column | str) -> Column:
 def safe_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double; NULL when either side is NULL or den is 0."""
     return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
-
-
-def null_as_zero(c: Column | str) -> Column:
-    return F.coalesce(col_of(c), F.lit(0))

@@ -10,8 +10,6 @@ restarted merge never leaves a partition half-merged or doubled.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +48,3 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
                                                F.col("_from_update").desc())
     merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_from_update")
     replace_partitions(cut_lineage(merged), path, partition_col)
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.columns import col_of
 
 
 def _by(by: list[str] | None) -> list[str]:

@@ -20,14 +20,6 @@ TYPED_HOURLY_KEY = ["transit_ts", "station_complex_id", "fare_class_category", "
 STATION_ATTRIBUTES = ["display_name", "borough", "daytime_routes", "latitude", "longitude", "ada"]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 # ---------------------------------------------------------------- runs compared
 
 def compare_runs(raw: DataFrame) -> DataFrame:

@@ -249,3 +249,26 @@ def test_json_pages_and_run_folders(spark):
     land_snapshot(stations, f"{work}/stations", "2025-01-02")
     land_snapshot(stations, f"{work}/stations", "2025-01-02")
     assert spark.read.parquet(f"{work}/stations").count() == 1
+
+
+def test_restart_refetches_only_unfinished_months(spark):
+    from conftest import tables_dir
+    from farebox.sources.landing import month_states, months_to_refetch
+    from farebox.sources.tables import read_table
+    log = read_table(spark, tables_dir("odd"), "extract_log")
+    states = month_states(log)
+    todo = months_to_refetch(states)
+    assert todo.count() == states.where("state <> 'complete'").count()
+    assert todo.join(states.where("state = 'complete'"), ["run_id", "dataset", "month_start"]).count() == 0
+
+
+def test_rewriting_a_month_replaces_it_whole(spark):
+    from farebox.sources.landing import rewrite_months
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = "page_id long, transit_timestamp string, run_date string, event_month date"
+    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    first = spark.createDataFrame([(1, "a", "r1", jan), (2, "b", "r1", jan), (3, "c", "r1", feb)], schema)
+    rewrite_months(first, work)
+    rewrite_months(spark.createDataFrame([(9, "z", "r1", feb)], schema), work)
+    got = sorted((r.event_month, r.transit_timestamp) for r in spark.read.parquet(work).collect())
+    assert got == [(jan, "a"), (jan, "b"), (feb, "z")]
