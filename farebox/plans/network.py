@@ -129,6 +129,81 @@ def nearest(pairs: DataFrame) -> DataFrame:
                        F.col("_b.distance_mi").alias("distance_mi"))
 
 
+#: Starting cell size of the nearest-neighbour grid, in degrees, and its growth per round.
+GRID_CELL_DEGREES = 0.02
+GRID_GROWTH = 4.0
+
+
+def _cells(df: DataFrame, size: float) -> DataFrame:
+    return (df.withColumn("ci", F.floor(F.col("lat") / size).cast("long"))
+            .withColumn("cj", F.floor(F.col("lon") / size).cast("long")))
+
+
+def _outside_bound_mi(size: float) -> F.Column:
+    """Least great-circle distance from a point to any point outside its 3 x 3 block of cells.
+
+    Latitude edges give the meridian distance; longitude edges give the distance to the meridian
+    great circle at the edge, asin(cos(lat) sin(dlon)).  A block that would wrap around the
+    antimeridian proves nothing (bound 0), so such points move on to a coarser grid.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+    lo_lat, hi_lat = (F.col("ci") - 1) * size, (F.col("ci") + 2) * size
+    lo_lon, hi_lon = (F.col("cj") - 1) * size, (F.col("cj") + 2) * size
+    d_lat = F.radians(F.least(lat - lo_lat, hi_lat - lat))
+    d_lon = F.radians(F.least(lon - lo_lon, hi_lon - lon, F.lit(90.0)))
+    lon_bound = F.asin(F.cos(F.radians(lat)) * F.sin(d_lon))
+    wraps = (lo_lon < -180) | (hi_lon > 180)
+    bound = F.least(d_lat, F.when(wraps, F.lit(0.0)).otherwise(lon_bound))
+    return bound * F.lit(3961.0)
+
+
+def nearest_by_grid(positions: DataFrame, cell: float = GRID_CELL_DEGREES, growth: float = GRID_GROWTH) -> DataFrame:
+    """Exact nearest other complex per complex without forming all pairs.
+
+    Each round joins every unresolved point with the points of its 3 x 3 block of grid cells (an
+    equi-join on cell keys).  A point is resolved when its best candidate is strictly closer than
+    anything outside the block can be, so ties are complete and broken by the smallest id.  The rest
+    retry on a coarser grid; once cells span the globe every point is compared with all others.
+    """
+    pending = positions.select("complex_id", "lat", "lon")
+    found: list[DataFrame] = []
+    size = cell
+    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj"))
+                        for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    while True:
+        last_round = size >= 180.0
+        probes = _cells(pending, size).withColumn("_bound", _outside_bound_mi(size))
+        if last_round:
+            others = bounded_broadcast(positions.select(F.col("complex_id").alias("other"),
+                                                        F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon")))
+            cand = probes.join(others, F.col("complex_id") != F.col("other"))
+        else:
+            probes = (probes.withColumn("_o", F.explode(offsets))
+                      .withColumn("ki", F.col("ci") + F.col("_o.di")).withColumn("kj", F.col("cj") + F.col("_o.dj")))
+            others = _cells(positions, size).select(F.col("complex_id").alias("other"), F.col("lat").alias("o_lat"),
+                                                   F.col("lon").alias("o_lon"), F.col("ci").alias("ki"),
+                                                   F.col("cj").alias("kj"))
+            cand = probes.join(others, ["ki", "kj"]).where(F.col("complex_id") != F.col("other"))
+        dist = haversine_distance("lat", "lon", "o_lat", "o_lon", "mi")
+        best = (cand.groupBy("complex_id", "_bound")
+                .agg(F.min(F.struct(dist.alias("distance_mi"), F.col("other"))).alias("_b")))
+        if not last_round:
+            best = best.where(F.col("_b.distance_mi") < F.col("_bound"))
+        best = cut_lineage(best.select("complex_id", F.col("_b.other").alias("nearest_id"),
+                                       F.col("_b.distance_mi").alias("distance_mi")))
+        found.append(best)
+        if last_round:
+            break
+        pending = cut_lineage(pending.join(best.select("complex_id"), "complex_id", "left_anti"))
+        if pending.limit(1).count() == 0:
+            break
+        size = min(size * growth, 180.0)
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def run_nearest_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     positions = complex_positions(latest_snapshot(read_raw(spark, tables_dir, "raw_stations")))
-    return nearest(pair_distances(positions))
+    return nearest_by_grid(positions)

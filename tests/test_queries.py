@@ -196,3 +196,20 @@ def test_fused_station_checks_equal_each_check(spark):
         fused = {r.check_name: r.failures for r in checks.station_profile_failures(spark, path).collect()}
         single = {r.check_name: r.failures for r in checks.quality_summary(spark, path, subset, fuse=False).collect()}
         assert fused == single, folder
+
+
+def test_grid_nearest_equals_all_pairs(spark):
+    # made-up points: a dense cluster, exact ties, a far-away point and one near the antimeridian
+    pts = [("a", 40.70, -73.90), ("b", 40.701, -73.901), ("c", 40.7005, -73.9005), ("d", 40.70, -73.8995),
+           ("e", 40.80, -73.95), ("f", 40.80, -73.95), ("g", 10.0, 20.0), ("h", 10.5, 20.0),
+           ("i", 0.0, 179.999), ("j", 0.0, -179.999), ("k", 89.9, 0.0), ("l", 89.9, 90.0)]
+    positions = spark.createDataFrame(pts, "complex_id string, lat double, lon double")
+    grid = {r.complex_id: (r.nearest_id, r.distance_mi) for r in network.nearest_by_grid(positions).collect()}
+    brute = {r.complex_id: (r.nearest_id, r.distance_mi)
+             for r in network.nearest(network.pair_distances(positions)).collect()}
+    assert grid == brute
+    path = tables_dir("odd")
+    real = network.complex_positions(reports.newest_stations(spark, path))
+    got = sorted(map(tuple, network.nearest_by_grid(real).collect()))
+    want = sorted(map(tuple, network.nearest(network.pair_distances(real)).collect()))
+    assert got == want
