@@ -61,7 +61,8 @@ def jobs() -> dict[str, Job]:
                  "daily_vs_hourly_reconciliation", "bridges_weekly_traffic", "bridges_holiday_effect",
                  "station_share_of_borough", "station_hour_grid_fill",
                  "approx_station_hourly_quantiles", "approx_active_station_hours",
-                 "bus_route_share_of_day", "station_accessibility_coverage", "bridge_plaza_anomalies"):
+                 "bus_route_share_of_day", "station_accessibility_coverage", "bridge_plaza_anomalies",
+                 "late_landing_report", "route_hour_load_factor"):
         out[name] = getattr(reports, name)
     for name in checks.CHECKS:
         out[name] = checks.CHECKS[name][0]

@@ -367,3 +367,36 @@ def bridge_plaza_anomalies(spark: SparkSession, tables_dir: str, threshold: floa
             .select("plaza", "collection_date", "day_of_week", "total_traffic", "weekday_mean",
                     "weekday_stddev", z.alias("z_score"))
             .where(F.abs(F.col("z_score")) > threshold))
+
+
+def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, run and event month: rows landed and how many landed after the month had ended.
+
+    A row is late when its run date falls after the last day of its event month; the share shows
+    how much of a month arrives through later re-landings (rows with no stamp are left out).
+    """
+    parts = []
+    for table in ("raw_subway_hourly", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels"):
+        r = with_event_month(raw(spark, tables_dir, table), table).where(F.col("event_month").isNotNull())
+        late = F.to_date("run_date") > F.last_day("event_month")
+        parts.append(r.select(F.lit(table).alias("table_name"), "run_date", "event_month", late.alias("_late")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    out = (rows.groupBy("table_name", "run_date", "event_month")
+           .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows")))
+    return out.withColumn("late_share", safe_ratio("late_rows", "rows"))
+
+
+def route_hour_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bus boardings per route, month and hour of day against the route's busiest hour that month.
+
+    load_factor = hour ridership / the greatest hour ridership of the route in the month; routes
+    compare exactly, null routes left out, every landed row counted.
+    """
+    bus = typed_bus(spark, tables_dir).where(F.col("bus_route").isNotNull())
+    per_hour = (bus.groupBy(_month().alias("month_start"), "bus_route", "transit_hour")
+                .agg(F.coalesce(F.sum("ridership"), F.lit(0)).alias("hour_ridership")))
+    w = Window.partitionBy("month_start", "bus_route")
+    return (per_hour.withColumn("peak_hour_ridership", F.max("hour_ridership").over(w))
+            .withColumn("load_factor", safe_ratio("hour_ridership", "peak_hour_ridership")))
