@@ -64,19 +64,24 @@ def bus_route_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def busiest_hour_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Peak hour per station-day from the hour totals, ties to the earliest hour, without a window."""
+    """Peak hour per station-day from the hour totals, ties to the earliest hour, without a window.
+
+    Each hour total and its hour are packed into one long, ``total * 32 + (23 - hour)``, whose
+    maximum is the greatest total with the earliest hour; a fixed-width maximum keeps the
+    aggregation a partial hash aggregation (a maximum over a struct would sort).
+    """
     sub = (typed_subway(spark, tables_dir)
            .where(F.col("station_complex_id").isNotNull() & F.col("ridership").isNotNull()))
     hours = (sub.groupBy("transit_date", "station_complex_id", "transit_hour")
              .agg(F.sum("ridership").alias("hour_total")))
-    best = F.max(F.struct(F.col("hour_total"), (-F.col("transit_hour")).alias("neg_hour")))
-    return (hours.groupBy("transit_date", "station_complex_id")
-            .agg(best.alias("_best"), F.sum("hour_total").alias("day_ridership"))
-            .select("transit_date", "station_complex_id",
-                    (-F.col("_best.neg_hour")).alias("peak_hour"),
-                    F.col("_best.hour_total").alias("peak_ridership"),
-                    "day_ridership",
-                    safe_ratio(F.col("_best.hour_total"), "day_ridership").alias("peak_share")))
+    packed = F.col("hour_total") * 32 + (23 - F.col("transit_hour"))
+    best = (hours.groupBy("transit_date", "station_complex_id")
+            .agg(F.max(packed).alias("_best"), F.sum("hour_total").alias("day_ridership")))
+    peak_total = F.floor(F.col("_best") / 32).cast("long")
+    return best.select("transit_date", "station_complex_id",
+                       (23 - F.pmod(F.col("_best"), F.lit(32))).cast("long").alias("peak_hour"),
+                       peak_total.alias("peak_ridership"), "day_ridership",
+                       safe_ratio(peak_total, "day_ridership").alias("peak_share"))
 
 
 def top_stations_by_month(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:

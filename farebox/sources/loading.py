@@ -27,13 +27,16 @@ def with_event_month(raw: DataFrame, table: str) -> DataFrame:
 def latest_run_per_month(landed: DataFrame) -> DataFrame:
     """Rows of ``landed`` (with ``event_month``) whose run is the newest landing of their month.
 
-    Rows with a NULL month form one month of their own.
+    Rows with a NULL month form one month of their own.  Run dates (``YYYY-MM-DD``) are compared as
+    dates, a fixed-width value, so the per-month maximum stays a hash aggregation (a maximum over
+    text would make Spark sort the whole table).
     """
-    newest = (landed.groupBy("event_month").agg(F.max("run_date").alias("_newest_run"))
+    run = F.to_date("run_date")
+    newest = (landed.groupBy("event_month").agg(F.max(run).alias("_newest_run"))
               .withColumnRenamed("event_month", "_month"))
     newest = bounded_broadcast(newest)
     cond = (landed["event_month"].eqNullSafe(newest["_month"])
-            & (landed["run_date"] == newest["_newest_run"]))
+            & (F.to_date(landed["run_date"]) == newest["_newest_run"]))
     return landed.join(newest, cond, "left_semi")
 
 
