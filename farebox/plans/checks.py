@@ -197,22 +197,57 @@ def station_profile_failures(spark: SparkSession, tables_dir: str, as_of: str =
             .withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass")))
 
 
+# Checks answered together by one per-borough aggregate over the raw subway rows.
+BOROUGH_PROFILE_CHECKS = ("check_ridership_range", "check_coordinate_coverage", "check_payment_method_values")
+
+
+def borough_profile_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure counts of three row-level subway checks from a single scan of the subway feed.
+
+    Per borough: typed rows, typed rows with a latitude, typed rows with negative ridership and the
+    forbidden payment spellings seen (over every raw row); the checks' counts follow exactly.
+    """
+    raw_rows = raw(spark, tables_dir, "raw_subway_hourly")
+    typed_row = F.col("transit_timestamp").isNotNull()
+    pay = F.col("payment_method")
+    forbidden = F.when(pay.isin(FORBIDDEN_PAYMENT_METHODS), pay)
+    per_borough = raw_rows.groupBy("borough").agg(
+        F.count_if(typed_row).alias("n_typed"),
+        F.count_if(typed_row & F.col("latitude").isNotNull()).alias("n_lat"),
+        F.count_if(typed_row & (rounded_count("ridership") < 0)).alias("n_negative"),
+        F.collect_set(forbidden).alias("forbidden"))
+    share = F.try_divide(F.col("n_lat").cast("double"), F.col("n_typed").cast("double"))
+    out = per_borough.agg(
+        F.coalesce(F.sum("n_negative"), F.lit(0)).alias("check_ridership_range"),
+        F.count_if((F.col("n_typed") > 0) & ((share < 0.995) | (share > 1.0))).alias("check_coordinate_coverage"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("forbidden")))).alias("check_payment_method_values"))
+    stack = ", ".join(f"'{n}', cast(`{n}` as bigint)" for n in BOROUGH_PROFILE_CHECKS)
+    return (out.selectExpr(f"stack({len(BOROUGH_PROFILE_CHECKS)}, {stack}) as (check_name, failures)")
+            .withColumn("status", F.when(F.col("failures") > 0, "fail").otherwise("pass")))
+
+
 def quality_summary(spark: SparkSession, tables_dir: str, checks: dict | None = None,
                     fuse: bool = True) -> DataFrame:
     """``(check_name, failures, status)`` for every check, as one lazy union of aggregates.
 
-    With ``fuse`` the station-grouped checks share one scan (``station_profile_failures``).
+    With ``fuse`` the station-grouped checks share one scan (``station_profile_failures``) and so
+    do three row-level subway checks (``borough_profile_failures``).
     """
     chosen = checks or CHECKS
     rows = []
-    fused = fuse and all(n in chosen for n in STATION_PROFILE_CHECKS)
+    fused_station = fuse and all(n in chosen for n in STATION_PROFILE_CHECKS)
+    fused_borough = fuse and all(n in chosen for n in BOROUGH_PROFILE_CHECKS)
+    skip = (set(STATION_PROFILE_CHECKS) if fused_station else set()) | \
+        (set(BOROUGH_PROFILE_CHECKS) if fused_borough else set())
     for name, (job, failures) in chosen.items():
-        if fused and name in STATION_PROFILE_CHECKS:
+        if name in skip:
             continue
         fail: Column | None = failures() if failures else None
         rows.append(Q.check_summary(name, job(spark, tables_dir), fail))
-    if fused:
+    if fused_station:
         rows.append(station_profile_failures(spark, tables_dir))
+    if fused_borough:
+        rows.append(borough_profile_failures(spark, tables_dir))
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 

@@ -196,6 +196,13 @@ def test_fused_station_checks_equal_each_check(spark):
         fused = {r.check_name: r.failures for r in checks.station_profile_failures(spark, path).collect()}
         single = {r.check_name: r.failures for r in checks.quality_summary(spark, path, subset, fuse=False).collect()}
         assert fused == single, folder
+        subset = {n: checks.CHECKS[n] for n in checks.BOROUGH_PROFILE_CHECKS}
+        fused = {r.check_name: r.failures for r in checks.borough_profile_failures(spark, path).collect()}
+        single = {r.check_name: r.failures for r in checks.quality_summary(spark, path, subset, fuse=False).collect()}
+        assert fused == single, folder
+        everything = {r.check_name: r.failures for r in checks.quality_summary(spark, path).collect()}
+        one_by_one = {r.check_name: r.failures for r in checks.quality_summary(spark, path, fuse=False).collect()}
+        assert everything == one_by_one and len(everything) == 18, folder
 
 
 def test_grid_nearest_equals_all_pairs(spark):
