@@ -66,3 +66,16 @@ def test_merge_same_run_twice_changes_nothing(spark):
     first = history.run_merge_subway_hourly_latest(spark, path, out_dir=out).collect()
     second = history.run_merge_subway_hourly_latest(spark, path, out_dir=out).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, second), key=str)
+
+
+def test_daily_job_resumes_after_a_stop(spark):
+    from farebox.plans import daily
+    path = tables_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = {r.step: r.status for r in daily.daily_refresh(spark, path, root, stop_after="land_bus_pages").collect()}
+    assert first["land_bus_pages"] == "done" and first["refresh_models"] == "pending"
+    second = {r.step: (r.status, r.rows) for r in daily.daily_refresh(spark, path, root).collect()}
+    assert second["extraction_state"][0] == "skipped" and second["quality_checks"][0] == "done"
+    assert second["refresh_models"][1] == 13 and second["quality_checks"][1] == 18
+    third = {r.step: r.status for r in daily.daily_refresh(spark, path, root).collect()}
+    assert set(third.values()) == {"skipped"}
