@@ -34,6 +34,7 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     A target row survives a matched key only when its version is strictly greater.
     """
     schema = updates.schema
+    updates = cut_lineage(updates)  # computed once, read by both the partition list and the merge
     if not has_files(spark, path, schema):
         replace_partitions(updates, path, partition_col)
         return

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans.warehouse import by_mode
-from farebox.sources.tables import bounded_broadcast
+from farebox.sources.tables import broadcast_small_by_key
 
 HORIZON_DAYS = 28
 TRAINING_WEEKS = 8
@@ -27,7 +27,8 @@ def daily_series(modes: DataFrame) -> DataFrame:
 
 def fit_weekday_profile(series: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFrame:
     """Per mode: last training day, weekday means and window mean over the last ``weeks`` weeks."""
-    last = bounded_broadcast(series.groupBy("transport_mode").agg(F.max("ride_date").alias("trained_through")))
+    last = broadcast_small_by_key(  # one row per transport mode
+        series.groupBy("transport_mode").agg(F.max("ride_date").alias("trained_through")))
     window = (series.join(last, "transport_mode")
               .where(F.col("ride_date") > F.date_sub("trained_through", weeks * 7)))
     overall = window.groupBy("transport_mode", "trained_through").agg(
@@ -42,7 +43,7 @@ def predict(overall: DataFrame, weekday: DataFrame, horizon: int = HORIZON_DAYS)
                           F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon_day"))
     days = days.withColumn("forecast_date", F.date_add("trained_through", F.col("horizon_day")))
     days = days.withColumn("dow", F.dayofweek("forecast_date"))
-    out = days.join(bounded_broadcast(weekday), ["transport_mode", "dow"], "left")
+    out = days.join(broadcast_small_by_key(weekday), ["transport_mode", "dow"], "left")  # modes x 7 days
     return out.select("transport_mode", "forecast_date", F.col("horizon_day").cast("long"),
                       F.coalesce("weekday_mean", "window_mean").alias("forecast_ridership"),
                       "trained_through", F.col("training_days").cast("long"))

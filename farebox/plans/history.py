@@ -11,7 +11,7 @@ from farebox.operators.transforms import deduplicate
 from farebox.plans import marts, staging
 from farebox.sources.loading import with_event_month
 from farebox.sources.tables import (
-    bounded_broadcast, has_files, read_raw, workspace, write_table,
+    broadcast_small_by_key, cut_lineage, has_files, read_raw, workspace, write_table,
 )
 
 HOURLY_KEY = ["transit_timestamp", "station_complex_id", "fare_class_category", "payment_method"]
@@ -32,7 +32,7 @@ def compare_runs(raw: DataFrame) -> DataFrame:
              .agg(F.max(F.when(F.col("_rank") == 1, F.col("run_date"))).alias("new_run"),
                   F.max(F.when(F.col("_rank") == 2, F.col("run_date"))).alias("old_run"))
              .where(F.col("old_run").isNotNull()))
-    pairs = bounded_broadcast(pairs)
+    pairs = broadcast_small_by_key(pairs)  # one row per event month
     tagged = (rows.join(pairs, "event_month", "inner")
               .where((F.col("run_date") == F.col("new_run")) | (F.col("run_date") == F.col("old_run")))
               .withColumn("_is_new", F.col("run_date") == F.col("new_run")))
@@ -64,7 +64,7 @@ def _snapshot_sequence(reps: DataFrame) -> DataFrame:
     """Snapshot run dates with their position and the next and previous run dates."""
     w = Window.orderBy("run_date")
     snaps = reps.select("run_date").distinct()
-    return bounded_broadcast(snaps.select(
+    return broadcast_small_by_key(snaps.select(  # one row per snapshot
         "run_date", F.row_number().over(w).alias("_k"),
         F.lead("run_date").over(w).alias("_next_run"), F.lag("run_date").over(w).alias("_prev_run")))
 
@@ -207,7 +207,8 @@ def incremental_refresh(spark: SparkSession, raw_subway: DataFrame, raw_stations
         if run in finished:
             continue
         batch = staging.stg_subway_hourly(raw_subway.where(F.col("run_date") == run))
-        peak = marts.int_subway_peak_hours(batch).withColumn("event_month", F.trunc("transit_date", "month"))
+        peak = cut_lineage(marts.int_subway_peak_hours(batch)
+                           .withColumn("event_month", F.trunc("transit_date", "month")))
         peak_schema = peak.schema
         months = [r[0] for r in peak.select("event_month").distinct().collect()]
         replace_partitions(peak, peak_path, "event_month")

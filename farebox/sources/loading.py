@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import month_of_text
 from farebox.schemas import RAW_SCHEMAS, STAMP_COLUMN
-from farebox.sources.tables import bounded_broadcast, has_files, write_table
+from farebox.sources.tables import broadcast_small_by_key, has_files, write_table
 
 
 def with_event_month(raw: DataFrame, table: str) -> DataFrame:
@@ -34,7 +34,7 @@ def latest_run_per_month(landed: DataFrame) -> DataFrame:
     run = F.to_date("run_date")
     newest = (landed.groupBy("event_month").agg(F.max(run).alias("_newest_run"))
               .withColumnRenamed("event_month", "_month"))
-    newest = bounded_broadcast(newest)
+    newest = broadcast_small_by_key(newest)  # one row per event month
     cond = (landed["event_month"].eqNullSafe(newest["_month"])
             & (F.to_date(landed["run_date"]) == newest["_newest_run"]))
     return landed.join(newest, cond, "left_semi")
@@ -42,7 +42,7 @@ def latest_run_per_month(landed: DataFrame) -> DataFrame:
 
 def latest_snapshot(stations: DataFrame) -> DataFrame:
     """Rows of the newest station snapshot (greatest run_date), unchanged."""
-    newest = bounded_broadcast(stations.agg(F.max("run_date").alias("_newest_run")))
+    newest = broadcast_small_by_key(stations.agg(F.max("run_date").alias("_newest_run")))  # one row
     return stations.join(newest, stations["run_date"] == newest["_newest_run"], "left_semi")
 
 

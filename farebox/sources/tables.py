@@ -81,6 +81,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_small_by_key(df: DataFrame) -> DataFrame:
+    """Broadcast a side whose size is bounded by its grouping key alone.
+
+    For aggregates keyed by event month, snapshot date or transport mode the row count is bounded
+    by the calendar or by a fixed list, whatever the data volume, so no count is needed (counting
+    would re-run the aggregate over the large input).
+    """
+    return F.broadcast(df)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 

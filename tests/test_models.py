@@ -154,9 +154,9 @@ def test_load_leaves_table_alone_without_files(spark):
 
 def test_load_all_runs_keeps_every_row(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    raw = subway_rows(spark, [{"transit_timestamp": "2024-01-01T00:00:00.000", "run_date": "r1"},
-                              {"transit_timestamp": "2024-01-01T00:00:00.000", "run_date": "r2"},
-                              {"transit_timestamp": "2024-01-02T00:00:00.000", "run_date": "r2"}])
+    raw = subway_rows(spark, [{"transit_timestamp": "2024-01-01T00:00:00.000", "run_date": "2025-01-02"},
+                              {"transit_timestamp": "2024-01-01T00:00:00.000", "run_date": "2025-01-06"},
+                              {"transit_timestamp": "2024-01-02T00:00:00.000", "run_date": "2025-01-06"}])
     raw.write.parquet(f"{work}/landing")
     latest = load_raw_table(spark, f"{work}/landing", "raw_subway_hourly", f"{work}/t1")
     every = load_raw_table(spark, f"{work}/landing", "raw_subway_hourly", f"{work}/t2", runs="all")
