@@ -31,7 +31,11 @@ BUS_KEY = ["transit_ts", "bus_route", "fare_class_category", "payment_method"]
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Newly landed Parquet files under ``landing_dir``, oldest first, a few files per batch."""
+    """Newly landed Parquet files under ``landing_dir``, oldest first, a few files per batch.
+
+    Files sit in ``key=value`` partition folders as the landing writes them (``run_date=.../``);
+    partition values fill the matching schema columns.
+    """
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .option("pathGlobFilter", "*.parquet")
