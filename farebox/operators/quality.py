@@ -197,10 +197,21 @@ def equality(a: DataFrame, b: DataFrame, compare_columns: list[str] | None = Non
             cols.append(c.alias(name))
         return df.select(*cols)
 
-    pa, pb = prep(a), prep(b)
-    a_minus_b = pa.subtract(pb).select(F.lit("a_minus_b").alias("which_diff"), *compare_columns)
-    b_minus_a = pb.subtract(pa).select(F.lit("b_minus_a").alias("which_diff"), *compare_columns)
-    return a_minus_b.unionByName(b_minus_a)
+    return _one_sided(prep(a), prep(b), compare_columns)
+
+
+def _one_sided(a: DataFrame, b: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct tuples found on one side only, tagged ``which_diff``, from one grouped union.
+
+    Grouping treats NULLs as equal and makes repeats invisible, so this is the symmetric set
+    difference with a single shuffle (two ``subtract`` calls would shuffle four times).
+    """
+    side = F.col("_side")
+    tagged = (a.select(*columns, F.lit(1).alias("_side"))
+              .unionByName(b.select(*columns, F.lit(2).alias("_side"))))
+    seen = tagged.groupBy(*columns).agg(F.max(side == 1).alias("_in_a"), F.max(side == 2).alias("_in_b"))
+    which = F.when(~F.col("_in_b"), "a_minus_b").when(~F.col("_in_a"), "b_minus_a")
+    return (seen.select(which.alias("which_diff"), *columns).where(F.col("which_diff").isNotNull()))
 
 
 def equality_failures() -> Column:
@@ -214,7 +225,7 @@ def cardinality_equality(df: DataFrame, column: str, to: DataFrame, field: str)
     """``(value, num_rows)`` pairs found on one side only; NULL is one value."""
     ca = df.groupBy(F.col(column).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
     cb = to.groupBy(F.col(field).alias(column)).agg(F.count(F.lit(1)).alias("num_rows"))
-    return ca.subtract(cb).unionByName(cb.subtract(ca))
+    return _one_sided(ca, cb, [column, "num_rows"]).drop("which_diff")
 
 
 def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
