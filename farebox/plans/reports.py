@@ -149,21 +149,24 @@ def safe_metrics_station_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_hour_grid_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station x date x hour of the data's date range, zero-filled.
 
-    The grid is generated per station with ``sequence`` (a generator, not a join), the stations
-    spread over the shuffle partitions first so each task builds only its stations' rows; the
-    recorded totals are then joined on the full key.
+    The feed is read once: it is aggregated to station-date-hour (NULL stations kept only to
+    fix the date range) and materialised in the checkpoint folder; the range, the station list and
+    the recorded totals all come from that aggregate.  The grid is generated per station with
+    ``sequence`` (a generator, not a join), the stations spread over the shuffle partitions so each
+    task builds only its stations' rows, and the recorded totals are joined on the full key.
     """
-    sub = typed_subway(spark, tables_dir).where(F.col("station_complex_id").isNotNull())
-    bounds = typed_subway(spark, tables_dir).agg(F.min("transit_date").alias("lo"),
-                                                 F.max("transit_date").alias("hi")).first()
-    recorded = (sub.groupBy("station_complex_id", "transit_date", "transit_hour")
-                .agg(F.sum("ridership").alias("_sum"), F.count(F.lit(1)).alias("_rows")))
+    from farebox.sources.tables import cut_lineage
+    hours_seen = cut_lineage(
+        typed_subway(spark, tables_dir).groupBy("station_complex_id", "transit_date", "transit_hour")
+        .agg(F.sum("ridership").alias("_sum"), F.count(F.lit(1)).alias("_rows")))
+    bounds = hours_seen.agg(F.min("transit_date").alias("lo"), F.max("transit_date").alias("hi")).first()
+    recorded = hours_seen.where(F.col("station_complex_id").isNotNull())
     if bounds is None or bounds["lo"] is None:
         return recorded.select("station_complex_id", "transit_date", "transit_hour",
                                F.lit(0).cast("long").alias("ridership"),
                                F.lit(True).alias("has_data")).limit(0)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stations = (sub.select("station_complex_id").distinct()
+    stations = (recorded.select("station_complex_id").distinct()
                 .repartition(parts, "station_complex_id"))
     days = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
     hours = F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))
