@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 _CHUNK_BYTES = 1 << 20
 _rng = np.random.Generator(np.random.PCG64(20_011))
@@ -96,3 +97,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
         total += words[i:len(words) - size + 1 + i] * _PLACE[i]
     total = np.sort((mix(total) >> np.uint64(1)).view(np.int64))
     return total[np.concatenate(([True], total[1:] != total[:-1]))]
+
+
+def text_hashes(texts: list[str]) -> np.ndarray:
+    """A 64-bit hash of each whole text."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(t) for t in texts), np.uint64, len(texts))
