@@ -66,7 +66,7 @@ def with_copies(rows: DataFrame, source: str, size: str, weigh: Callable[[list],
     number each, is held on the driver like the weights that it is given.  A null source is a source
     of its own; rows of size 0 and sources without any size add nothing.
     """
-    placed = stored(with_positions(rows, source, [size, order]), "positions")
+    placed = with_positions(rows, source, [size, order])
     sizes = {r[0]: r[1] for r in placed.groupBy(source).agg(F.sum(size)).collect()}
     names = sorted(s for s in sizes if s is not None) + [s for s in sizes if s is None]
     targets = capped_shares(sizes, weigh(names), share * sum(sizes.values()), most) if sizes else {}
