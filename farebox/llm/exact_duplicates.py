@@ -1,7 +1,7 @@
 """Exact duplicates by distributed radix partitioning on the bytes of the texts.
 
-All texts start as one group.  At each level the members of a group are split by their next bytes;
-a group leaves once it has a single member (unique) or its texts have ended (equal).  The levels
+Texts start in groups by their length.  At each level the members of a group are split by their next
+bytes; a group leaves once it has a single member (unique) or its texts have ended (equal).  The levels
 read ever wider runs of bytes, so their number grows with the logarithm of the longest text.  A
 level counts its groups with a partial aggregation before the shuffle, so a text that a third of
 all rows share costs no more than others, and only texts that still share their beginning travel on.
@@ -26,14 +26,15 @@ def one_spaced(text: Column) -> Column:
 
 def _equal_groups(texts: DataFrame) -> DataFrame | None:
     """(id, text_sha256, keep_id, group_size, copies) of every text that occurs more than once."""
-    live = texts.select(F.lit(0).cast("long").alias("group"), "id", "text_sha256", F.col("text").cast("binary").alias("rest"))
+    live = texts.select(F.octet_length("text").cast("long").alias("group"), "id", "text_sha256", F.col("text").cast("binary").alias("rest"))
     width, ended = _FIRST_BYTES, []
     while True:
         level = live.withColumn("digit", F.substring("rest", 1, width))
         groups = stored(level.groupBy("group", "digit", (F.length("rest") <= width).alias("end"))
                         .agg(F.count(F.lit(1)).alias("group_size"), F.min("id").alias("keep_id"))
                         .where("group_size > 1").withColumn("next", F.monotonically_increasing_id()), "radix_groups")
-        level = stored(level.withColumn("end", F.length("rest") <= width).join(groups, ["group", "digit", "end"])
+        # Groups grow with the texts, so they are never a side to broadcast.
+        level = stored(level.withColumn("end", F.length("rest") <= width).join(groups.hint("merge"), ["group", "digit", "end"])
                        .select(F.col("next").alias("group"), "id", "text_sha256", "end", "group_size", "keep_id",
                                F.expr(f"substring(rest, {width + 1})").alias("rest")), "radix_level")
         ended.append(level.where("end").select("id", "text_sha256", "keep_id", "group_size"))
