@@ -83,6 +83,6 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     again = groups.where("copies > 1 and id <=> keep_id").select(F.col("id").alias("_id"), F.col("text_sha256").alias("_digest"))
     same = docs[id_col].eqNullSafe(F.col("_id")) & (digest == F.col("_digest"))
     if again.isEmpty():
-        return docs.join(leave, same, "left_anti").select(docs.columns)
+        return docs.join(leave.hint("merge"), same, "left_anti").select(docs.columns)
     once = docs.join(again, same, "inner").dropDuplicates(["_id", "_digest"]).select(docs.columns)
-    return docs.join(leave, same, "left_anti").unionByName(once)
+    return docs.join(leave.hint("merge"), same, "left_anti").unionByName(once)

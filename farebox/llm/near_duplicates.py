@@ -219,4 +219,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          similarity: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they were."""
     dropped = near_duplicates(docs, id_col, text_col, words, similarity).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    return docs.join(dropped.hint("merge"), id_col, "left_anti").select(docs.columns)

@@ -84,6 +84,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
                .withColumnRenamed("id", "_id"))
     clean = F.pandas_udf(_without, "string")
     places = F.col("removed_lines")
-    return (docs.drop("removed_lines").join(removed, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    # The places grow with the documents, so they are never a side to broadcast.
+    return (docs.drop("removed_lines").join(removed.hint("merge"), F.col(id_col) == F.col("_id"), "left").drop("_id")
             .withColumn(text_col, F.coalesce(clean(F.when(places.isNotNull(), F.col(text_col)), places), F.col(text_col)))
             .withColumn("removed_lines", F.coalesce(places, F.array().cast("array<int>"))))
