@@ -159,7 +159,8 @@ def similar_links(classes: DataFrame, docs: DataFrame, words: int, similarity: i
                     .select("leader", "id", _union_estimate("sketch", "of_leader", k).alias("estimate")), "groups")
 
     compared = groups.select("id").unionByName(groups.select(F.col("leader").alias("id"))).distinct()
-    sets = stored(_full_sets(docs.join(compared, "id", "left_semi").select("id", "text"), words), "sets")
+    # These ids grow with the documents, so they are never a side to broadcast.
+    sets = stored(_full_sets(docs.join(compared.hint("merge"), "id", "left_semi").select("id", "text"), words), "sets")
 
     both = F.size(F.array_intersect("shingles", "of_leader"))
     near = (groups.where(F.col("estimate") >= _SHARED).join(sets, "id")
