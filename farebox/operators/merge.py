@@ -17,8 +17,8 @@ from farebox.sources.tables import cut_lineage, has_files
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it holds."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    """Write ``df`` under ``path``, replacing only the partitions it holds; Spark splits large ones."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
@@ -30,10 +30,12 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
                   partition_col: str, version_col: str) -> None:
     """Merge ``updates`` into the keyed table at ``path``: update matched keys, insert new ones.
 
-    Keys compare NULL-safely.  Keys absent from ``updates`` keep their rows; nothing is deleted.
+    Keys and partitions compare NULL-safely.  Of several updates of a key the greatest version counts.  Keys absent from ``updates`` keep their rows; nothing is deleted.
     A target row survives a matched key only when its version is strictly greater.
     """
     schema = updates.schema
+    newest = Window.partitionBy(*keys).orderBy(F.col(version_col).desc_nulls_last())
+    updates = updates.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn")
     updates = cut_lineage(updates)  # computed once, read by both the partition list and the merge
     if not has_files(spark, path, schema):
         replace_partitions(updates, path, partition_col)
@@ -41,7 +43,9 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, keys: list
     touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
     if not touched:
         return
-    current = read_partitioned(spark, path, schema).where(F.col(partition_col).isin(touched))
+    current = read_partitioned(spark, path, schema).where(
+        F.col(partition_col).isin([t for t in touched if t is not None])
+        | (F.col(partition_col).isNull() & F.lit(None in touched)))
     both = (current.withColumn("_from_update", F.lit(0))
             .unionByName(updates.withColumn("_from_update", F.lit(1))))
     key_cols = [F.col(k) for k in keys]

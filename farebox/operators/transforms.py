@@ -149,27 +149,19 @@ def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str = "",
     return union_relations([spark.table(q) for q in qualified], names=names, **kwargs)
 
 
-def slugify(value: str) -> str:
-    """Column-name form of a value: lower case, non-word runs to '_', apostrophes dropped."""
-    s = re.sub(r"[ -]+", "_", value.lower())
-    s = re.sub(r"[^a-z0-9_]+", "", s)
-    if s and s[0].isdigit():
-        s = "_" + s
-    return s
-
-
 def pivot(df: DataFrame, group_by: list[str], column: str, values: list,
           agg: str = "sum", cmp: str = "=", prefix: str = "", suffix: str = "",
-          then_value=1, else_value=0, distinct: bool = False, quote_identifiers: bool = False,
+          then_value=1, else_value=0, distinct: bool = False, names: list[str] | None = None,
           value_column: Column | str | None = None) -> DataFrame:
     """One conditional aggregate per value; an absent cell is ``else_value`` (0 by default).
 
+    ``names`` are the columns' names, in the order of ``values``; by default the values themselves.
     ``value_column``, when given, is the ``then`` value (so ``sum(when(c = v, x).otherwise(0))``).
     """
     c = F.col(column)
     then = col_of(value_column) if value_column is not None else F.lit(then_value)
     aggs = []
-    for v in values:
+    for v, name in zip(values, names or values, strict=True):
         cond = {"=": c == F.lit(v), "!=": c != F.lit(v), "<>": c != F.lit(v), ">": c > F.lit(v),
                 "<": c < F.lit(v), ">=": c >= F.lit(v), "<=": c <= F.lit(v)}[cmp]
         cell = F.when(cond, then).otherwise(F.lit(else_value) if else_value is not None else F.lit(None))
@@ -177,8 +169,7 @@ def pivot(df: DataFrame, group_by: list[str], column: str, values: list,
             cell_agg = F.sum_distinct(cell) if agg == "sum" else F.count_distinct(cell)
         else:
             cell_agg = getattr(F, agg)(cell)
-        name = f"{prefix}{v}{suffix}" if quote_identifiers else slugify(f"{prefix}{v}{suffix}")
-        aggs.append(cell_agg.alias(name))
+        aggs.append(cell_agg.alias(f"{prefix}{name}{suffix}"))
     return df.groupBy(*group_by).agg(*aggs)
 
 

@@ -24,10 +24,10 @@ def line_edges(snapshot: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(complexes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(complexes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(complex_id, component)``: the smallest complex id reachable through shared lines."""
     labels = cut_lineage(complexes.select("complex_id", F.col("complex_id").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         line_label = (edges.join(labels, "complex_id").groupBy("line")
                       .agg(F.min("label").alias("line_label")))
         offered = (edges.join(line_label, "line").groupBy("complex_id")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.columns import (
     decimal_value, plain_integer, rounded_count, stamp_date, wallclock,
@@ -121,7 +122,6 @@ def split_bad_rows(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     (tagged.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict")
      .parquet(root))
     spark = raw.sparkSession
-    schema = tagged.schema
-    clean = spark.read.schema(schema).parquet(f"{root}/verdict=clean").drop("reason")
-    quarantine = spark.read.schema(schema).parquet(f"{root}/verdict=quarantine")
-    return clean, quarantine
+    written = spark.read.schema(StructType([*tagged.schema.fields, StructField("verdict", StringType())])).parquet(root)
+    return (written.where("verdict = 'clean'").drop("reason", "verdict"),
+            written.where("verdict = 'quarantine'").drop("verdict"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans import marts, staging
-from farebox.sources.loading import load_latest
-from farebox.sources.tables import read_raw, workspace, write_table
+from farebox.schemas import RAW_SCHEMAS
+from farebox.sources.loading import load_latest, load_raw_table
+from farebox.sources.tables import has_files, read_raw, table_path, workspace, write_table
 
 #: The day after the last landed feed day; models are built as of this day.
 FEED_AS_OF = dt.date(2025, 1, 7)
@@ -139,8 +140,13 @@ def run_fct_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- loads
 
 def _run_load(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None) -> DataFrame:
-    out = load_latest(read_raw(spark, tables_dir, table), table)
-    return write_table(out, _out(spark, out_dir, table))
+    """Replace the loaded table; with nothing landed it stays as it was."""
+    path = _out(spark, out_dir, table)
+    loaded = load_raw_table(spark, table_path(tables_dir, table), table, path)
+    if loaded is not None:
+        return loaded
+    empty = load_latest(spark.createDataFrame([], RAW_SCHEMAS[table]), table)
+    return spark.read.schema(empty.schema).parquet(path) if has_files(spark, path) else empty
 
 
 def run_load_latest_subway_hourly(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -272,10 +278,6 @@ def run_extract_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quarantine_bad_hourly_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split raw subway rows into a clean table and a quarantine table; returns the quarantine."""
-    from farebox.sources.tables import has_files
     root = f"{out_dir.rstrip('/')}/subway_validation" if out_dir else workspace(spark, "subway_validation")
     raw_df = read_raw(spark, tables_dir, "raw_subway_hourly")
-    clean, quarantine = staging.split_bad_rows(raw_df, root)
-    if not has_files(spark, f"{root}/verdict=quarantine"):
-        return spark.createDataFrame([], raw_df.withColumn("reason", F.lit("x")).schema)
-    return quarantine
+    return staging.split_bad_rows(raw_df, root)[1]

@@ -30,16 +30,16 @@ SUBWAY_TOTALS_KEY = ["transit_date", "station_complex_id", "transit_hour"]
 BUS_KEY = ["transit_ts", "bus_route", "fare_class_category", "payment_method"]
 
 
-def landed_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Newly landed Parquet files under ``landing_dir``, oldest first, a few files per batch.
+def landed_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed Parquet files under ``landing_dir``, oldest first; a limit on files per batch is optional.
 
     Files sit in ``key=value`` partition folders as the landing writes them (``run_date=.../``);
     partition values fill the matching schema columns.
     """
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -49,7 +49,7 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 # ---------------------------------------------------------------- staged subway rows
 
 def start_stage_subway_hourly(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                              trigger: dict | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                              trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Type every newly landed subway row into the staged table, exactly once."""
     typed = staging.stg_subway_hourly(landed_stream(spark, landing_dir, RAW_SUBWAY_HOURLY,
                                                     max_files_per_trigger), keep=("run_date",))
@@ -66,7 +66,7 @@ def read_staged(spark: SparkSession, out_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- running station-hour totals
 
 def start_station_hourly_totals(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                                trigger: dict | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                                trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep hourly totals per station up to date; late rows still count (no watermark)."""
     typed = staging.stg_subway_hourly(landed_stream(spark, landing_dir, RAW_SUBWAY_HOURLY,
                                                     max_files_per_trigger))
@@ -94,7 +94,7 @@ def read_station_hourly_totals(spark: SparkSession, table_dir: str) -> DataFrame
 # ---------------------------------------------------------------- newest-run bus merge
 
 def start_merge_bus_hourly_latest(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                                  trigger: dict | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
+                                  trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Upsert landed bus rows so each hour key holds the sums of its newest run.
 
     Per (key, run) running sums live in the query state, so a run split over many files still
@@ -127,7 +127,7 @@ def read_bus_hourly_latest(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def start_windowed_borough_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                                   lateness: str = "2 hours", trigger: dict | None = None,
-                                  max_files_per_trigger: int = 1) -> StreamingQuery:
+                                  max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ridership per borough in one-hour event-time windows, each emitted once it closes.
 
     A window closes when the watermark (greatest stamp seen minus ``lateness``) passes its end;
@@ -135,12 +135,15 @@ def start_windowed_borough_counts(spark: SparkSession, landing_dir: str, out_dir
     """
     typed = staging.stg_subway_hourly(landed_stream(spark, landing_dir, RAW_SUBWAY_HOURLY,
                                                     max_files_per_trigger))
-    counts = (typed.withColumn("event_time", F.col("transit_ts").cast("timestamp"))
+    # Wall-clock stamps count as UTC, so no session's daylight saving merges or skips an hour.
+    utc = F.concat(F.col("transit_ts").cast("string"), F.lit("+00:00")).cast("timestamp")
+    wall = "timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(window.{}))"
+    counts = (typed.withColumn("event_time", utc)
               .withWatermark("event_time", lateness)
               .groupBy(F.window("event_time", "1 hour"), "borough")
               .agg(F.sum("ridership").alias("ridership"), F.count(F.lit(1)).alias("rows"))
-              .select(F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("window.end").cast("timestamp_ntz").alias("window_end"),
+              .select(F.expr(wall.format("start")).alias("window_start"),
+                      F.expr(wall.format("end")).alias("window_end"),
                       "borough", "ridership", "rows"))
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir))

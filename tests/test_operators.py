@@ -58,10 +58,10 @@ def test_union_by_pattern_finds_views(spark):
         T.union_by_pattern(spark, "no_such_table_%")
 
 
-def test_pivot_absent_cell_is_zero_and_names_are_slugified(spark):
-    df = spark.createDataFrame([("S", "red"), ("S", "blue's"), ("M", "red"), ("M", "red")], "size string, color string")
-    out = {r["size"]: r for r in T.pivot(df, ["size"], "color", ["red", "blue's"]).collect()}
-    assert out["M"]["red"] == 2 and out["M"]["blues"] == 0 and out["S"]["blues"] == 1
+def test_pivot_absent_cell_is_zero_and_callers_name_columns(spark):
+    df = spark.createDataFrame([("Elm", "omny"), ("Elm", "fair fare's"), ("Oak", "omny"), ("Oak", "omny")], "station string, paid string")
+    pivoted = T.pivot(df, ["station"], "paid", ["omny", "fair fare's"], names=["tapped", "reduced"])
+    assert {tuple(r) for r in pivoted.collect()} == {("Elm", 1, 1), ("Oak", 2, 0)} and pivoted.columns == ["station", "tapped", "reduced"]
 
 
 def test_unpivot_keeps_nulls_and_writes_booleans(spark):
