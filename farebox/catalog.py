@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import checks, daily, forecast, history, network, reports, warehouse
+from farebox.plans import checks, daily, forecast, history, network, reports, stations, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +50,11 @@ def jobs() -> dict[str, Job]:
         "quarantine_bad_hourly_rows": warehouse.run_quarantine_bad_hourly_rows,
         "forecast_daily_ridership": forecast.run_forecast_daily_ridership,
         "daily_refresh": daily.run_daily_refresh,
+        "station_recovery_ratio": stations.station_recovery_ratio,
+        "station_closure_periods": stations.station_closure_periods,
+        "conform_station_names": stations.conform_station_names,
+        "dashboard_ridership_cube": stations.dashboard_ridership_cube,
+        "station_day_types": stations.station_day_types,
     }
     for name in ("extract_month_windows", "dedupe_stations_latest", "union_hourly_feeds",
                  "union_raw_by_pattern", "pivot_payment_methods", "unpivot_bridge_classes",

@@ -293,10 +293,10 @@ def union_hourly_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_raw_tables(spark: SparkSession, tables_dir: str) -> list[str]:
     """Expose the raw feeds of a tables folder as temporary views named after them."""
-    from farebox.schemas import RAW_SCHEMAS
-    for name in RAW_SCHEMAS:
+    from farebox.plans.warehouse import RAW_TABLES
+    for name in RAW_TABLES:
         raw(spark, tables_dir, name).createOrReplaceTempView(name)
-    return list(RAW_SCHEMAS)
+    return list(RAW_TABLES)
 
 
 def union_raw_by_pattern(spark: SparkSession, tables_dir: str, pattern: str = "raw_%_hourly") -> DataFrame:
@@ -378,20 +378,20 @@ def bridge_plaza_anomalies(spark: SparkSession, tables_dir: str, threshold: floa
 
 
 def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed, run and event month: rows landed and how many landed after the month had ended.
+    """Per feed and event month: rows landed over all runs, and the share landed after the month had ended.
 
-    A row is late when its run date falls after the last day of its event month; the share shows
-    how much of a month arrives through later re-landings (rows with no stamp are left out).
+    A row is late when its run date falls after the last day of its event month; rows with no stamp
+    are left out.
     """
     parts = []
     for table in ("raw_subway_hourly", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels"):
         r = with_event_month(raw(spark, tables_dir, table), table).where(F.col("event_month").isNotNull())
         late = F.to_date("run_date") > F.last_day("event_month")
-        parts.append(r.select(F.lit(table).alias("table_name"), "run_date", "event_month", late.alias("_late")))
+        parts.append(r.select(F.lit(table).alias("table_name"), "event_month", late.alias("_late")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    out = (rows.groupBy("table_name", "run_date", "event_month")
+    out = (rows.groupBy("table_name", "event_month")
            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows")))
     return out.withColumn("late_share", safe_ratio("late_rows", "rows"))
 

@@ -3,7 +3,7 @@ with r as (
   union all select 'raw_bus_hourly', run_date, cast(strptime(substr(transit_timestamp, 1, 7), '%Y-%m') as date) from raw_bus_hourly
   union all select 'raw_daily_ridership', run_date, cast(strptime(substr(date, 1, 7), '%Y-%m') as date) from raw_daily_ridership
   union all select 'raw_bridges_tunnels', run_date, cast(strptime(substr(collection_date, 1, 7), '%Y-%m') as date) from raw_bridges_tunnels)
-select table_name, run_date, event_month, cast(count(*) as bigint) as rows,
+select table_name, event_month, cast(count(*) as bigint) as rows,
        cast(count(*) filter (where cast(run_date as date) > last_day(event_month)) as bigint) as late_rows,
        cast(count(*) filter (where cast(run_date as date) > last_day(event_month)) as double) / count(*) as late_share
-from r where event_month is not null group by 1, 2, 3
+from r where event_month is not null group by 1, 2

@@ -61,7 +61,8 @@ def by_mode(spark, tables_dir, latest: bool = False) -> DataFrame:
     return marts.int_ridership_daily_by_mode(typed_daily(spark, tables_dir, latest))
 
 
-def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a table is written: under ``out_dir``, or a fresh folder of the workspace."""
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else workspace(spark, "marts", name)
 
 
@@ -106,25 +107,25 @@ def run_int_subway_peak_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_dim_calendar(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """The calendar dimension; it depends on ``as_of`` only, the tables folder is not read."""
-    return write_table(marts.dim_calendar(spark, as_of), _out(spark, out_dir, "dim_calendar"))
+    return write_table(marts.dim_calendar(spark, as_of), output_path(spark, out_dir, "dim_calendar"))
 
 
 def run_dim_stations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     return write_table(marts.dim_stations(typed_stations(spark, tables_dir)),
-                       _out(spark, out_dir, "dim_stations"))
+                       output_path(spark, out_dir, "dim_stations"))
 
 
 def run_fct_daily_ridership(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF,
                             out_dir: str | None = None) -> DataFrame:
     fact = marts.fct_daily_ridership(by_mode(spark, tables_dir), marts.dim_calendar(spark, as_of))
-    return write_table(fact, _out(spark, out_dir, "fct_daily_ridership"))
+    return write_table(fact, output_path(spark, out_dir, "fct_daily_ridership"))
 
 
 def run_fct_hourly_station_ridership(spark: SparkSession, tables_dir: str,
                                      out_dir: str | None = None) -> DataFrame:
     fact = marts.fct_hourly_station_ridership(
         marts.int_subway_peak_hours(typed_subway(spark, tables_dir)), typed_stations(spark, tables_dir))
-    return write_table(fact, _out(spark, out_dir, "fct_hourly_station_ridership"))
+    return write_table(fact, output_path(spark, out_dir, "fct_hourly_station_ridership"))
 
 
 def hourly_station_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +142,7 @@ def run_fct_monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_load(spark: SparkSession, tables_dir: str, table: str, out_dir: str | None) -> DataFrame:
     """Replace the loaded table; with nothing landed it stays as it was."""
-    path = _out(spark, out_dir, table)
+    path = output_path(spark, out_dir, table)
     loaded = load_raw_table(spark, table_path(tables_dir, table), table, path)
     if loaded is not None:
         return loaded

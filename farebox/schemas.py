@@ -53,6 +53,7 @@ RAW_STATIONS = StructType(_text(*STATIONS_FIELDS) + _LANDING)
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "raw_subway_hourly": RAW_SUBWAY_HOURLY,
+    "raw_subway_hourly_2023": RAW_SUBWAY_HOURLY,
     "raw_bus_hourly": RAW_BUS_HOURLY,
     "raw_daily_ridership": RAW_DAILY_RIDERSHIP,
     "raw_bridges_tunnels": RAW_BRIDGES_TUNNELS,
@@ -62,6 +63,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # Stamp column of each dated feed; it decides the event month of a landed row.
 STAMP_COLUMN: dict[str, str | None] = {
     "raw_subway_hourly": "transit_timestamp",
+    "raw_subway_hourly_2023": "transit_timestamp",
     "raw_bus_hourly": "transit_timestamp",
     "raw_daily_ridership": "date",
     "raw_bridges_tunnels": "collection_date",

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("raw_subway_hourly", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels",
+TABLES = ("raw_subway_hourly", "raw_subway_hourly_2023", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels",
           "raw_stations", "api_pages", "extract_log")
 
 
