@@ -50,6 +50,8 @@ def jobs() -> dict[str, Job]:
         "quarantine_bad_hourly_rows": warehouse.run_quarantine_bad_hourly_rows,
         "forecast_daily_ridership": forecast.run_forecast_daily_ridership,
         "daily_refresh": daily.run_daily_refresh,
+        "pages_to_hourly_mart": warehouse.pages_to_hourly_mart,
+        "quality_gate": checks.quality_gate,
         "station_recovery_ratio": stations.station_recovery_ratio,
         "station_closure_periods": stations.station_closure_periods,
         "conform_station_names": stations.conform_station_names,

@@ -149,6 +149,20 @@ def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str = "",
     return union_relations([spark.table(q) for q in qualified], names=names, **kwargs)
 
 
+def union_across_schemas(spark: SparkSession, schema_pattern: str, table_pattern: str, exclude: str = "",
+                         **kwargs) -> DataFrame:
+    """Union the tables of every schema whose name matches, tagged ``schema.table`` in lower case."""
+    schemas = re.compile(like_to_regex(schema_pattern))
+    tables = re.compile(like_to_regex(table_pattern))
+    left_out = re.compile(like_to_regex(exclude)) if exclude else None
+    names = sorted(f"{db.name}.{t.name}" for db in spark.catalog.listDatabases() if schemas.match(db.name)
+                   for t in spark.catalog.listTables(db.name)
+                   if not t.isTemporary and tables.match(t.name) and not (left_out and left_out.match(t.name)))
+    if not names:
+        raise ValueError(f"no table matches {schema_pattern!r} and {table_pattern!r}")
+    return union_relations([spark.table(n) for n in names], names=[n.lower() for n in names], **kwargs)
+
+
 def pivot(df: DataFrame, group_by: list[str], column: str, values: list,
           agg: str = "sum", cmp: str = "=", prefix: str = "", suffix: str = "",
           then_value=1, else_value=0, distinct: bool = False, names: list[str] | None = None,

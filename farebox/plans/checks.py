@@ -1,13 +1,15 @@
 """Data-quality checks of the transit feeds, and the report that runs them all.
 
 Each ``check_*`` job returns its violations (empty means pass).  ``quality_report`` evaluates every
-check as a lazy one-row aggregate and unions them, so one failing check never hides another.
+check as a lazy one-row aggregate in one union; when that fails, it runs the checks one by one, so
+a check that cannot read its data gets the status ``error`` and never hides another.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +30,22 @@ PAGE_SIZE = 50_000
 FIRST_RUN, SECOND_RUN, SHARED_MONTH = "2025-01-02", "2025-01-06", "2024-12"
 
 
-def check_ridership_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.accepted_range(typed_subway(spark, tables_dir), "ridership", min_value=0)
+def check_ridership_range(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.accepted_range(typed_subway(spark, tables_dir, where=where), "ridership", min_value=0)
 
 
-def check_bridge_total_covers_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_bridge_total_covers_classes(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
     return Q.expression_is_true(
-        typed_bridges(spark, tables_dir),
+        typed_bridges(spark, tables_dir, where=where),
         "total_traffic >= passenger_vehicles + class_2_vehicles + class_3_vehicles")
 
 
-def check_station_routes_not_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.not_empty_string(raw(spark, tables_dir, "raw_stations"), "daytime_routes")
+def check_station_routes_not_blank(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.not_empty_string(raw(spark, tables_dir, "raw_stations", where), "daytime_routes")
 
 
-def check_payment_method_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.not_accepted_values(raw(spark, tables_dir, "raw_subway_hourly"), "payment_method",
+def check_payment_method_values(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.not_accepted_values(raw(spark, tables_dir, "raw_subway_hourly", where), "payment_method",
                                  FORBIDDEN_PAYMENT_METHODS)
 
 
@@ -60,9 +62,9 @@ def check_coordinate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
                                  at_most=1.0, by=["borough"])
 
 
-def check_hourly_grain_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_hourly_grain_unique(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
     return Q.unique_combination_of_columns(
-        typed_subway(spark, tables_dir, latest=True),
+        typed_subway(spark, tables_dir, latest=True, where=where),
         ["transit_ts", "station_complex_id", "fare_class_category", "payment_method"])
 
 
@@ -251,7 +253,43 @@ def quality_summary(spark: SparkSession, tables_dir: str, checks: dict | None =
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
-def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def outcomes(spark: SparkSession, tables_dir: str, checks: dict | None = None) -> list[tuple]:
+    """``(check_name, failures, status)`` of every check; one that cannot run has no count and status ``error``."""
+    chosen = checks or CHECKS
+    try:
+        return [tuple(r) for r in quality_summary(spark, tables_dir, chosen).collect()]
+    except PySparkException:
+        if len(chosen) == 1:
+            return [(next(iter(chosen)), None, "error")]
+        return [outcome for name, check in chosen.items() for outcome in outcomes(spark, tables_dir, {name: check})]
+
+
+def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                   checks: dict | None = None) -> DataFrame:
     """Run every check and write the report table, replaced in full."""
     path = f"{out_dir.rstrip('/')}/quality_report" if out_dir else workspace(spark, "quality_report")
-    return write_table(quality_summary(spark, tables_dir).coalesce(1), path)
+    rows = outcomes(spark, tables_dir, checks)
+    return write_table(spark.createDataFrame(rows, "check_name string, failures long, status string").coalesce(1), path)
+
+
+#: Rules of the gate: the check, the rows it looks at, and the failures above which it warns and fails.
+GATE_RULES = (
+    ("check_ridership_range", "transit_mode = 'subway'", 0, 1000),
+    ("check_payment_method_values", "true", 0, 5),
+    ("check_bridge_total_covers_classes", "holiday = '0'", 20, 100),
+    ("check_station_routes_not_blank", "cbd = 'true'", 0, 100),
+    ("check_hourly_grain_unique", "true", 0, 0),
+)
+
+
+def quality_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rules=GATE_RULES) -> DataFrame:
+    """Run chosen checks over filtered rows and report pass, warn or error by each rule's own limits."""
+    path = f"{out_dir.rstrip('/')}/quality_gate" if out_dir else workspace(spark, "quality_gate")
+    report = []
+    for name, where, warn_above, error_above in rules:
+        check, failures = CHECKS[name]
+        filtered = partial(check, where=where)
+        found = outcomes(spark, tables_dir, {name: (filtered, failures)})[0][1]
+        status = ("error" if found is None or found > error_above else "warn" if found > warn_above else "pass")
+        report.append((name, found, status))
+    return write_table(spark.createDataFrame(report, "check_name string, failures long, status string").coalesce(1), path)

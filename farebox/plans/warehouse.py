@@ -23,17 +23,18 @@ FEED_AS_OF = dt.date(2025, 1, 7)
 
 # ---------------------------------------------------------------- shared inputs
 
-def raw(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_raw(spark, tables_dir, table)
+def raw(spark: SparkSession, tables_dir: str, table: str, where: str = "true") -> DataFrame:
+    """Rows of a raw feed for which the filter ``where`` is true."""
+    return read_raw(spark, tables_dir, table).where(where)
 
 
-def latest_raw(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+def latest_raw(spark: SparkSession, tables_dir: str, table: str, where: str = "true") -> DataFrame:
     """Newest-run rows of a raw feed (newest snapshot for stations)."""
-    return load_latest(read_raw(spark, tables_dir, table), table)
+    return load_latest(raw(spark, tables_dir, table, where), table)
 
 
-def typed_subway(spark, tables_dir, latest: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    src = latest_raw(spark, tables_dir, "raw_subway_hourly") if latest else raw(spark, tables_dir, "raw_subway_hourly")
+def typed_subway(spark, tables_dir, latest: bool = False, keep: tuple[str, ...] = (), where: str = "true") -> DataFrame:
+    src = (latest_raw if latest else raw)(spark, tables_dir, "raw_subway_hourly", where)
     return staging.stg_subway_hourly(src, keep)
 
 
@@ -47,8 +48,8 @@ def typed_daily(spark, tables_dir, latest: bool = False) -> DataFrame:
     return staging.stg_daily_ridership(src)
 
 
-def typed_bridges(spark, tables_dir, latest: bool = False) -> DataFrame:
-    src = latest_raw(spark, tables_dir, "raw_bridges_tunnels") if latest else raw(spark, tables_dir, "raw_bridges_tunnels")
+def typed_bridges(spark, tables_dir, latest: bool = False, where: str = "true") -> DataFrame:
+    src = (latest_raw if latest else raw)(spark, tables_dir, "raw_bridges_tunnels", where)
     return staging.stg_bridges_tunnels(src)
 
 
@@ -260,6 +261,21 @@ def run_land_bus_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _land(spark, tables_dir, "bus_hourly", out_dir)
 
 
+def pages_to_hourly_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land fetched subway pages, load their newest runs from the landed files and build the hourly station mart."""
+    from farebox.sources.landing import LANDED_FIELDS, land_pages
+    from farebox.sources.tables import read_table
+    base = out_dir.rstrip("/") if out_dir else workspace(spark, "pages_to_hourly_mart")
+    land_pages(spark, read_table(spark, tables_dir, "api_pages"), "subway_hourly", f"{base}/landing", f"{base}/quarantine")
+    load_raw_table(spark, f"{base}/landing", "raw_subway_hourly", f"{base}/raw_subway_hourly")
+    schema = ", ".join(f"{f} string" for f in LANDED_FIELDS["subway_hourly"])
+    loaded = f"{base}/raw_subway_hourly"
+    rows = spark.read.schema(schema).parquet(loaded) if has_files(spark, loaded) else spark.createDataFrame([], schema)
+    mart = marts.fct_hourly_station_ridership(marts.int_subway_peak_hours(staging.stg_subway_hourly(rows)),
+                                              typed_stations(spark, tables_dir, latest=True))
+    return write_table(mart, f"{base}/fct_hourly_station_ridership")
+
+
 def run_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from farebox.sources.landing import ingest_audit
     return ingest_audit({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
