@@ -1,8 +1,10 @@
 """The scheduled daily job: land, load, rebuild, check -- resuming after a stop.
 
 Steps run in order and each writes its outputs under one run folder.  A step that finishes records
-itself in ``steps_done``; a rerun with the same run folder skips finished steps, so a stop in the
-middle costs only the unfinished steps.  Every step replaces its own outputs whole, so rerunning a
+itself in ``steps_done`` under its day; a rerun for the same day skips finished steps, so a stop in
+the middle costs only the unfinished steps, and the next day runs them all again.  Landed pages are
+loaded with the feeds' landed rows, the models are built from the newest runs of the loaded tables,
+and the checks read those tables.  Every step replaces its own outputs whole, so rerunning a
 step that stopped halfway never doubles anything.
 """
 
@@ -12,24 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans import checks, warehouse
+from farebox.schemas import RAW_SCHEMAS
 from farebox.sources import landing
-from farebox.sources.loading import load_latest
-from farebox.sources.tables import has_files, read_raw, read_table, workspace, write_table
+from farebox.sources.loading import load_latest, with_event_month
+from farebox.sources.tables import (
+    broadcast_small_by_key, has_files, read_raw, read_table, table_path, workspace, write_table,
+)
 
 STEPS = ("extraction_state", "land_subway_pages", "land_bus_pages", "load_raw_tables",
          "refresh_models", "quality_checks")
 _DONE_SCHEMA = "step string, rows bigint"
+PAGED_FEEDS = {"raw_subway_hourly": "subway_hourly", "raw_bus_hourly": "bus_hourly"}
 
 
-def _done(spark: SparkSession, root: str) -> dict[str, int]:
-    path = f"{root}/steps_done"
+def _done(spark: SparkSession, path: str) -> dict[str, int]:
     if not has_files(spark, path):
         return {}
     return {r["step"]: r["rows"] for r in spark.read.schema(_DONE_SCHEMA).parquet(path).collect()}
 
 
-def _mark(spark: SparkSession, root: str, step: str, rows: int) -> None:
-    spark.createDataFrame([(step, rows)], _DONE_SCHEMA).write.mode("append").parquet(f"{root}/steps_done")
+def _mark(spark: SparkSession, path: str, step: str, rows: int) -> None:
+    spark.createDataFrame([(step, rows)], _DONE_SCHEMA).write.mode("append").parquet(path)
+
+
+def landed_rows(spark: SparkSession, tables_dir: str, root: str, table: str) -> DataFrame:
+    """All landed rows of a feed; pages landed by this job replace the run's months that they hold."""
+    schema = RAW_SCHEMAS[table]
+    rows = (read_raw(spark, tables_dir, table) if has_files(spark, table_path(tables_dir, table), schema)
+            else spark.createDataFrame([], schema))
+    if table not in PAGED_FEEDS:
+        return rows
+    dataset = PAGED_FEEDS[table]
+    pages = landing.read_landing(spark, f"{root}/landing/{dataset}", dataset)
+    months = broadcast_small_by_key(  # one row per run and month
+        pages.select(F.col("run_date").alias("_run"), F.col("event_month").alias("_month")).distinct())
+    replaced = (F.col("run_date") == F.col("_run")) & F.col("event_month").eqNullSafe(F.col("_month"))
+    earlier = with_event_month(rows, table).join(months, replaced, "left_anti").drop("event_month")
+    return earlier.unionByName(pages.drop("page_id", "event_month"), allowMissingColumns=True)
+
+
+def load_tables(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Replace the loaded tables; a feed with nothing landed keeps the table it has. Returns rows per table."""
+    counts = []
+    for table in warehouse.RAW_TABLES:
+        path = table_path(f"{root}/raw", table)
+        rows = landed_rows(spark, tables_dir, root, table)
+        if not has_files(spark, path, rows.schema) or not rows.isEmpty():
+            write_table(rows, path)
+        counts.append((table, read_raw(spark, f"{root}/raw", table).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=warehouse.FEED_AS_OF,
@@ -38,35 +71,30 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=warehou
 
     ``stop_after`` ends the run after the named step, as an interrupted run would.
     """
-    done = _done(spark, root)
+    steps_done = f"{root}/steps_done/{as_of}"
+    done = _done(spark, steps_done)
     ran: dict[str, str] = {}
     for step in STEPS:
         if step in done:
             ran[step] = "skipped"
             continue
         if step == "extraction_state":
-            out = write_table(landing.month_states(read_table(spark, tables_dir, "extract_log")),
-                              f"{root}/extraction_state")
+            log = write_table(read_table(spark, tables_dir, "extract_log"), table_path(f"{root}/raw", "extract_log"))
+            out = write_table(landing.month_states(log), f"{root}/extraction_state")
         elif step in ("land_subway_pages", "land_bus_pages"):
             dataset = "subway_hourly" if step == "land_subway_pages" else "bus_hourly"
             out = landing.land_pages(spark, read_table(spark, tables_dir, "api_pages"), dataset,
                                      f"{root}/landing/{dataset}", f"{root}/quarantine/{dataset}")
         elif step == "load_raw_tables":
-            parts = []
-            for table in warehouse.RAW_TABLES:
-                t = write_table(load_latest(read_raw(spark, tables_dir, table), table), f"{root}/raw/{table}")
-                parts.append(t.select(F.lit(1).alias("one")))
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
+            out = load_tables(spark, tables_dir, root)
         elif step == "refresh_models":
-            raws = {t: spark.read.parquet(f"{root}/raw/{t}") for t in warehouse.RAW_TABLES}
+            raws = {t: load_latest(read_raw(spark, f"{root}/raw", t), t) for t in warehouse.RAW_TABLES}
             models = warehouse.refresh_models(spark, raws, f"{root}/marts", as_of)
             out = write_table(warehouse.model_row_counts(models), f"{root}/model_row_counts")
         else:
-            out = write_table(checks.quality_summary(spark, tables_dir).coalesce(1), f"{root}/quality_report")
+            out = checks.quality_report(spark, f"{root}/raw", root)
         rows = out.count()
-        _mark(spark, root, step, rows)
+        _mark(spark, steps_done, step, rows)
         done[step] = rows
         ran[step] = "done"
         if stop_after == step:

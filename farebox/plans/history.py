@@ -143,15 +143,23 @@ def merge_station_snapshot(history: DataFrame, snapshot: DataFrame, run_date: st
 
 
 def run_station_history_scd2(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge every snapshot in run order into a persistent history table and return it."""
+    """Merge every snapshot newer than the stored history into it and return the history.
+
+    Each merge writes a new version and then records it, so a stopped job goes on from the last whole one.
+    """
     stations = read_raw(spark, tables_dir, "raw_stations")
     path = f"{out_dir.rstrip('/')}/station_history" if out_dir else workspace(spark, "station_history")
-    runs = [r[0] for r in stations.select("run_date").distinct().orderBy("run_date").collect()]
     schema = station_history(stations.limit(0)).schema
-    history = spark.createDataFrame([], schema)
-    for i, run in enumerate(runs):
-        history = merge_station_snapshot(history, stations.where(F.col("run_date") == run), run)
-        history = write_table(history, f"{path}/v{i:05d}")
+    merged = f"{path}/merged"
+    last = (spark.read.schema("run_date string").parquet(merged).agg(F.max("run_date")).first()[0]
+            if has_files(spark, merged) else None)
+    history = (spark.read.schema(schema).parquet(f"{path}/as_of_{last}") if last is not None
+               else spark.createDataFrame([], schema))
+    newer = stations if last is None else stations.where(F.col("run_date") > last)
+    for run in [r[0] for r in newer.select("run_date").distinct().orderBy("run_date").collect()]:
+        merge = merge_station_snapshot(history, stations.where(F.col("run_date") == run), run)
+        history = write_table(merge, f"{path}/as_of_{run}")
+        spark.createDataFrame([(run,)], "run_date string").write.mode("append").parquet(merged)
     return history
 
 

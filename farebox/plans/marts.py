@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import time_period
 from farebox.operators.transforms import date_spine
-from farebox.sources.tables import bounded_broadcast
 
 # Transport modes of the daily estimates: (mode label, ridership column, share column or None).
 DAILY_MODES = (
@@ -96,7 +95,7 @@ def fct_daily_ridership(by_mode: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def fct_hourly_station_ridership(peak: DataFrame, stations: DataFrame) -> DataFrame:
     """Peak-hour rows paired with every station row of the same id; unknown ids keep NULLs."""
-    dim = bounded_broadcast(stations.select("station_complex_id", "borough", "latitude", "longitude"))
+    dim = stations.select("station_complex_id", "borough", "latitude", "longitude")
     return (peak.join(dim, "station_complex_id", "left")
             .select("transit_date", "station_complex_id", "station_complex_name", "transit_hour",
                     "time_period", "total_ridership", "borough", "latitude", "longitude"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.transforms import haversine_distance, KM_PER_MILE
 from farebox.sources.loading import latest_snapshot
-from farebox.sources.tables import bounded_broadcast, cut_lineage, read_raw
+from farebox.sources.tables import cut_lineage, read_raw
 
 
 def line_edges(snapshot: DataFrame) -> DataFrame:
@@ -101,13 +101,12 @@ def complex_positions(snapshot: DataFrame) -> DataFrame:
 def pair_distances(positions: DataFrame) -> DataFrame:
     """Great-circle distance of every unordered pair of complexes (a before b by code point).
 
-    The output is quadratic by definition; one side is a bounded dimension (one row per
-    complex), broadcast after a size check, so no shuffle of the pairs is needed.
+    The output is quadratic by definition, in the number of complexes of one snapshot.
     """
     a = positions.select(F.col("complex_id").alias("complex_id_a"), F.col("lat").alias("lat_a"),
                          F.col("lon").alias("lon_a"))
-    b = bounded_broadcast(positions.select(F.col("complex_id").alias("complex_id_b"),
-                                           F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b")))
+    b = positions.select(F.col("complex_id").alias("complex_id_b"), F.col("lat").alias("lat_b"),
+                         F.col("lon").alias("lon_b"))
     pairs = a.join(b, F.col("complex_id_a") < F.col("complex_id_b"))
     mi = haversine_distance("lat_a", "lon_a", "lat_b", "lon_b", "mi")
     return (pairs.select("complex_id_a", "complex_id_b", mi.alias("distance_mi"))
@@ -174,8 +173,8 @@ def nearest_by_grid(positions: DataFrame, cell: float = GRID_CELL_DEGREES, growt
         last_round = size >= 180.0
         probes = _cells(pending, size).withColumn("_bound", _outside_bound_mi(size))
         if last_round:
-            others = bounded_broadcast(positions.select(F.col("complex_id").alias("other"),
-                                                        F.col("lat").alias("o_lat"), F.col("lon").alias("o_lon")))
+            others = positions.select(F.col("complex_id").alias("other"), F.col("lat").alias("o_lat"),
+                                      F.col("lon").alias("o_lon"))
             cand = probes.join(others, F.col("complex_id") != F.col("other"))
         else:
             probes = (probes.withColumn("_o", F.explode(offsets))

@@ -344,16 +344,15 @@ def station_accessibility_coverage(spark: SparkSession, tables_dir: str) -> Data
     """Monthly subway ridership per borough at stations fully accessible in the newest snapshot.
 
     A complex counts as accessible when any of its rows in the newest snapshot has ``ada = '1'``;
-    the snapshot is reduced to one row per complex before the (size-checked broadcast) join, so a
+    the snapshot is reduced to one row per complex before the join, so a
     complex listed twice never doubles ridership.
     """
-    from farebox.sources.tables import bounded_broadcast
     stations = (newest_stations(spark, tables_dir).groupBy(F.col("complex_id").alias("station_complex_id"))
                 .agg(F.max(F.col("ada").eqNullSafe("1")).alias("accessible")))
     per_station = (typed_subway(spark, tables_dir)
                    .groupBy(_month().alias("month_start"), "borough", "station_complex_id")
                    .agg(F.coalesce(F.sum("ridership"), F.lit(0)).alias("ridership")))
-    joined = per_station.join(bounded_broadcast(stations), "station_complex_id", "left")
+    joined = per_station.join(stations, "station_complex_id", "left")
     acc = F.coalesce(F.col("accessible"), F.lit(False))
     out = joined.groupBy("month_start", "borough").agg(
         F.sum("ridership").alias("total_ridership"),

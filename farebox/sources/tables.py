@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from farebox.schemas import RAW_SCHEMAS
 
-#: Default largest row count a side may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -91,17 +88,6 @@ def broadcast_small_by_key(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to the planner, which
-    then picks a shuffled join (and splits skewed keys under adaptive execution).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, so later stages and retries start there."""
     checkpoint_root(df.sparkSession)

@@ -145,6 +145,7 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark):
     for s in scores:
         assert s.held_out_days == 28
         assert s.model_mae < s.flat_mae
+        assert s.model_mae < s.last_week_mae
     out = forecast.run_forecast_daily_ridership(spark, path)
     assert out.count() == 7 * 28
     assert out.where(F.col("forecast_ridership").isNull()).count() == 0
