@@ -7,7 +7,7 @@ an error instead of silently becoming NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Hour bands of the day, bounds inclusive: (first hour, last hour, label).  Hours outside every
@@ -29,11 +29,8 @@ def col_of(c: Column | str) -> Column:
 
 
 def _ansi_enabled() -> bool:
-    from pyspark.sql import SparkSession
     spark = SparkSession.getActiveSession()
-    if spark is None:
-        return False
-    return str(spark.conf.get("spark.sql.ansi.enabled", "false")).lower() == "true"
+    return spark is not None and spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
 def strict_cast(c: Column | str, data_type: str, what: str = "value") -> Column:
@@ -62,8 +59,11 @@ def stamp_date(c: Column | str) -> Column:
 
 
 def rounded_count(c: Column | str) -> Column:
-    """A decimal count rounded half away from zero to a whole number ('2.5' -> 3, '-2.5' -> -3)."""
-    return F.round(strict_cast(c, "double", "count"), 0).cast("long")
+    """A decimal count rounded half away from zero to a whole number ('2.5' -> 3, '-2.5' -> -3).
+
+    Read as a decimal, because texts such as 'NaN' and '12d' are doubles but no counts.
+    """
+    return F.round(strict_cast(c, "decimal(38,18)", "count"), 0).cast("long")
 
 
 def plain_integer(c: Column | str) -> Column:

@@ -155,10 +155,14 @@ def fewer_rows_than(a: DataFrame, b: DataFrame, by: list[str] | None = None,
     x, y = F.col("count_our_model"), F.col("count_comparison_model")
     if strict:
         x, y = F.coalesce(x, F.lit(0)), F.coalesce(y, F.lit(0))
-    delta = (F.when(x > y, x - y).when(x == y, F.lit(1)).when(x < y, F.lit(0))).cast("long")
     keys = [f"{k}_a" for k in by] + [f"{k}_b" for k in by]
     return joined.select(*keys, "count_our_model", "count_comparison_model",
-                         delta.alias("row_count_delta"))
+                         surplus_rows(x, y).alias("row_count_delta"))
+
+
+def surplus_rows(ours: Column, theirs: Column) -> Column:
+    """How far ``ours`` is from being the smaller count: the surplus, 1 when equal, 0 when smaller, else NULL."""
+    return F.when(ours == theirs, F.lit(1)).when(ours < theirs, F.lit(0)).otherwise(ours - theirs).cast("long")
 
 
 def relationships_where(df: DataFrame, column: str, to: DataFrame, field: str,
@@ -233,53 +237,37 @@ def sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: s
                       output: list[str] | None = None) -> DataFrame:
     """Rows whose value is not the previous value (in sorted order) plus one step.
 
-    Gaps and repeats both fail; the first row of each group passes.  The window runs within the
-    ``by`` groups; callers with a huge or skewed group should split it first (see
-    ``sequential_gaps_split``).
+    Gaps and repeats both fail; the first row of each group passes.  The window sorts all rows of a
+    ``by`` group; use ``sequential_gaps`` where a value repeats in many rows.
     """
     by = _by(by)
     prev = previous_name or f"previous_{column}"
-    w = Window.partitionBy(*by).orderBy(F.col(column))
     c = F.col(column)
-    out = df.withColumn(prev, F.lag(c).over(w))
-    if datepart:
-        expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col(prev))
-    else:
-        expected = F.col(prev) + F.lit(interval)
-    out = out.where(F.col(prev).isNotNull() & ~c.eqNullSafe(expected))
+    out = df.withColumn(prev, F.lag(c).over(Window.partitionBy(*by).orderBy(c)))
+    out = out.where(F.col(prev).isNotNull() & ~c.eqNullSafe(_next_value(F.col(prev), interval, datepart)))
     return out.select(*(output or [*by, column, prev]))
 
 
-def sequential_gaps_split(df: DataFrame, column: str, split: Column, interval: int = 1,
-                          datepart: str | None = None, by: list[str] | None = None,
-                          previous_name: str | None = None,
-                          output: list[str] | None = None) -> DataFrame:
-    """``sequential_values`` for large groups, windowing within (group, ``split``) pieces.
+def _next_value(c: Column, interval: int, datepart: str | None) -> Column:
+    return F.timestamp_add(datepart.upper(), F.lit(interval), c) if datepart else c + F.lit(interval)
+
 
-    ``split`` must be monotone in ``column`` (such as the date of a timestamp).  The first row of
-    each piece takes its previous value from the greatest value of the group's preceding piece,
-    found over the per-piece aggregates, so a hot group is spread over many tasks and the result
-    equals one window over the whole group.
+def sequential_gaps(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
+                    by: list[str] | None = None, previous_name: str | None = None) -> DataFrame:
+    """``sequential_values`` where values repeat: rows are counted per value before the window.
+
+    Of n rows with one value, n - 1 follow an equal row and fail.  The window sees each value of a
+    group once, so a station's hours are sorted, never its raw rows.
     """
     by = _by(by)
     prev = previous_name or f"previous_{column}"
-    pieces = df.withColumn("_piece", split)
-    keys = [*by, "_piece"]
-    bounds = (pieces.groupBy(*keys).agg(F.max(column).alias("_piece_max"))
-              .withColumn("_before", F.lag("_piece_max").over(
-                  Window.partitionBy(*by).orderBy("_piece")))
-              .select(*[F.col(k).alias(f"_b_{k}") for k in keys], "_before"))
-    w = Window.partitionBy(*keys).orderBy(F.col(column))
-    c = F.col(column)
-    cond = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in keys])
-    joined = pieces.join(bounds, cond, "inner").drop(*[f"_b_{k}" for k in keys])
-    out = joined.withColumn(prev, F.coalesce(F.lag(c).over(w), F.col("_before")))
-    if datepart:
-        expected = F.timestamp_add(datepart.upper(), F.lit(interval), F.col(prev))
-    else:
-        expected = F.col(prev) + F.lit(interval)
-    out = out.where(F.col(prev).isNotNull() & ~c.eqNullSafe(expected))
-    return out.select(*(output or [*by, column, prev]))
+    c, before = F.col(column), F.col("_before")
+    values = (df.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_rows"))
+              .withColumn("_before", F.lag(c).over(Window.partitionBy(*by).orderBy(c))))
+    gap = F.array(F.when(~c.eqNullSafe(_next_value(before, interval, datepart)), before))
+    repeats = F.array_repeat(c, (F.col("_rows") - 1).cast("int"))
+    return (values.select(*by, column, F.explode(F.concat(gap, repeats)).alias(prev))
+            .where(F.col(prev).isNotNull()))
 
 
 def mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str,

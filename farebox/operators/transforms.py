@@ -19,23 +19,17 @@ from farebox.functions.columns import SURROGATE_NULL, col_of
 _SPINE_UNITS = ("day", "week", "month", "quarter", "year", "hour", "minute", "second")
 
 
-def _months_between(a: dt.date, b: dt.date) -> int:
-    return (b.year - a.year) * 12 + (b.month - a.month)
+def spine_length(datepart: str, start, end) -> int:
+    """Number of ``datepart`` boundaries crossed from ``start`` to ``end``; weeks begin on Monday."""
 
+    def unit(moment) -> int:
+        t = dt.datetime.fromisoformat(str(moment))
+        days, months = t.toordinal() - 1, t.year * 12 + t.month - 1
+        minutes = (days * 24 + t.hour) * 60 + t.minute
+        return {"day": days, "week": days // 7, "month": months, "quarter": months // 3, "year": t.year,
+                "hour": minutes // 60, "minute": minutes, "second": minutes * 60 + t.second}[datepart]
 
-def spine_length(datepart: str, start, end) -> int:
-    """Number of ``datepart`` boundaries crossed from ``start`` to ``end``."""
-    if datepart in ("day", "week"):
-        days = (dt.date.fromisoformat(str(end)[:10]) - dt.date.fromisoformat(str(start)[:10])).days
-        return days if datepart == "day" else -(-days // 7)
-    if datepart in ("month", "quarter", "year"):
-        a, b = dt.date.fromisoformat(str(start)[:10]), dt.date.fromisoformat(str(end)[:10])
-        months = _months_between(a, b)
-        return {"month": months, "quarter": -(-months // 3), "year": b.year - a.year}[datepart]
-    a, b = dt.datetime.fromisoformat(str(start)), dt.datetime.fromisoformat(str(end))
-    seconds = (b - a).total_seconds()
-    step = {"hour": 3600, "minute": 60, "second": 1}[datepart]
-    return int(-(-seconds // step))
+    return unit(end) - unit(start)
 
 
 def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> DataFrame:
@@ -62,13 +56,6 @@ def date_spine(spark: SparkSession, datepart: str, start_date, end_date) -> Data
     return spark.range(n).select(value.alias(name))
 
 
-def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
-    """Column ``generated_number`` = 1..upper_bound."""
-    if upper_bound <= 0:
-        raise ValueError("generate_series needs a positive upper bound")
-    return spark.range(1, upper_bound + 1).select(F.col("id").alias("generated_number"))
-
-
 def deduplicate(df: DataFrame, partition_by: list[str], order_by: list[Column]) -> DataFrame:
     """Keep the first row of each key in the given order; rows with NULLs are kept.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import rounded_count, wallclock
 from farebox.operators import quality as Q
-from farebox.plans.warehouse import hourly_station_fact, latest_raw, raw, typed_bridges, typed_subway
+from farebox.plans.warehouse import latest_raw, raw, typed_bridges, typed_subway
 from farebox.sources.tables import read_table, workspace, write_table
 
 #: Moment the recency check measures the feed against (wall-clock, no zone).
@@ -79,8 +79,24 @@ def check_staged_vs_raw_rowcount(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def check_mart_fewer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.fewer_rows_than(hourly_station_fact(spark, tables_dir), typed_subway(spark, tables_dir),
-                             by=["transit_date"])
+    """Rows per day of the hourly station mart against those of the typed feed, without building the mart.
+
+    The mart has a row for each hour of a station name and each listed row of its id, or one if the id
+    is not listed.
+    """
+    hours = (typed_subway(spark, tables_dir)
+             .groupBy("transit_date", "station_complex_id", "station_complex_name", "transit_hour")
+             .agg(F.count(F.lit(1)).alias("typed")))
+    stations = hours.groupBy("transit_date", "station_complex_id").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("typed").alias("typed"))
+    listed = (raw(spark, tables_dir, "raw_stations").groupBy(F.col("complex_id").alias("station_complex_id"))
+              .agg(F.count(F.lit(1)).alias("listed")))
+    days = stations.join(listed, "station_complex_id", "left").groupBy("transit_date").agg(
+        F.sum(F.col("hours") * F.coalesce("listed", F.lit(1))).alias("count_our_model"),
+        F.sum("typed").alias("count_comparison_model"))
+    return days.select(F.col("transit_date").alias("transit_date_a"), F.col("transit_date").alias("transit_date_b"),
+                       "count_our_model", "count_comparison_model",
+                       Q.surplus_rows(F.col("count_our_model"), F.col("count_comparison_model")).alias("row_count_delta"))
 
 
 def check_station_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +125,8 @@ def check_station_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def check_hourly_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hour gaps and repeats per station, windowed per station-day so a hot station spreads out."""
-    return Q.sequential_gaps_split(
-        typed_subway(spark, tables_dir), "transit_ts", split=F.to_date("transit_ts"), interval=1,
-        datepart="hour", by=["station_complex_id"], previous_name="previous_transit_ts",
-        output=["station_complex_id", "transit_ts", "previous_transit_ts"])
+    """Hour gaps and repeats per station."""
+    return Q.sequential_gaps(typed_subway(spark, tables_dir), "transit_ts", datepart="hour", by=["station_complex_id"])
 
 
 def check_page_offsets_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:

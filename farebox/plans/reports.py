@@ -151,14 +151,13 @@ def station_hour_grid_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The feed is read once: it is aggregated to station-date-hour (NULL stations kept only to
     fix the date range) and materialised in the checkpoint folder; the range, the station list and
-    the recorded totals all come from that aggregate.  The grid is generated per station with
-    ``sequence`` (a generator, not a join), the stations spread over the shuffle partitions so each
-    task builds only its stations' rows, and the recorded totals are joined on the full key.
+    the recorded totals all come from that aggregate.  Each station's days are joined with one row per
+    recorded day that holds its hours, and only then expanded to hours, which shuffles nothing more.
     """
     from farebox.sources.tables import cut_lineage
     hours_seen = cut_lineage(
         typed_subway(spark, tables_dir).groupBy("station_complex_id", "transit_date", "transit_hour")
-        .agg(F.sum("ridership").alias("_sum"), F.count(F.lit(1)).alias("_rows")))
+        .agg(F.sum("ridership").alias("_sum")))
     bounds = hours_seen.agg(F.min("transit_date").alias("lo"), F.max("transit_date").alias("hi")).first()
     recorded = hours_seen.where(F.col("station_complex_id").isNotNull())
     if bounds is None or bounds["lo"] is None:
@@ -170,12 +169,15 @@ def station_hour_grid_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .repartition(parts, "station_complex_id"))
     days = F.sequence(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
     hours = F.sequence(F.lit(0).cast("long"), F.lit(23).cast("long"))
+    by_day = recorded.groupBy("station_complex_id", "transit_date").agg(F.map_from_entries(F.collect_list(
+        F.struct("transit_hour", F.coalesce("_sum", F.lit(0)).alias("ridership")))).alias("_recorded"))
     grid = (stations.withColumn("transit_date", F.explode(days))
-            .withColumn("transit_hour", F.explode(hours)))
-    joined = grid.join(recorded, ["station_complex_id", "transit_date", "transit_hour"], "left")
-    return joined.select("station_complex_id", "transit_date", "transit_hour",
-                         F.coalesce(F.col("_sum"), F.lit(0)).cast("long").alias("ridership"),
-                         F.col("_rows").isNotNull().alias("has_data"))
+            .join(by_day, ["station_complex_id", "transit_date"], "left")
+            .withColumn("transit_hour", F.explode(hours))
+            .withColumn("_ridership", F.try_element_at("_recorded", F.col("transit_hour"))))
+    return grid.select("station_complex_id", "transit_date", "transit_hour",
+                       F.coalesce("_ridership", F.lit(0)).cast("long").alias("ridership"),
+                       F.col("_ridership").isNotNull().alias("has_data"))
 
 
 def rolling_7day_mode_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:

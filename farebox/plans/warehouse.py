@@ -189,9 +189,9 @@ def refresh_models(spark: SparkSession, raw_tables: dict[str, DataFrame], out_di
                    as_of=FEED_AS_OF, view_prefix: str = "") -> dict[str, DataFrame]:
     """Rebuild every model from the given raw tables.
 
-    Staging and intermediate models are exposed as temporary views (lazy, never written); the
-    dimensions and facts are written under ``out_dir``, replaced in full.  Returns every model by
-    name, marts read back from their written tables.
+    Staging and intermediate models are exposed as temporary views; the dimensions and facts are
+    written under ``out_dir``, replaced in full.  Returns every model by name, marts read back from
+    their written tables.  The station hours are aggregated once, into the checkpoint folder.
     """
     models: dict[str, DataFrame] = {}
     models["stg_daily_ridership"] = staging.stg_daily_ridership(raw_tables["raw_daily_ridership"])
@@ -201,7 +201,8 @@ def refresh_models(spark: SparkSession, raw_tables: dict[str, DataFrame], out_di
     models["stg_stations"] = staging.stg_stations(raw_tables["raw_stations"])
     models["int_ridership_daily_by_mode"] = marts.int_ridership_daily_by_mode(models["stg_daily_ridership"])
     models["int_station_daily_totals"] = marts.int_station_daily_totals(models["stg_subway_hourly"])
-    models["int_subway_peak_hours"] = marts.int_subway_peak_hours(models["stg_subway_hourly"])
+    models["int_subway_peak_hours"] = write_table(marts.int_subway_peak_hours(models["stg_subway_hourly"]),
+                                                  workspace(spark, "int_subway_peak_hours"))
     for name in ("stg_daily_ridership", "stg_subway_hourly", "stg_bus_hourly", "stg_bridges_tunnels",
                  "stg_stations", "int_ridership_daily_by_mode", "int_station_daily_totals",
                  "int_subway_peak_hours"):
@@ -221,10 +222,14 @@ def refresh_models(spark: SparkSession, raw_tables: dict[str, DataFrame], out_di
 
 
 def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` of every model, as one union of lazy counts."""
+    """``(table_name, row_count)`` of every model, as one union of lazy counts.
+
+    A station has a daily total for each day on which it has hours, so these are counted from the hours.
+    """
+    station_days = models["int_subway_peak_hours"].select("transit_date", "station_complex_id", "station_complex_name").distinct()
     parts = [df.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in models.items()]
+             for name, df in {**models, "int_station_daily_totals": station_days}.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
