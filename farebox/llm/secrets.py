@@ -5,16 +5,20 @@ numbers (``hex``).  Any other long run of key characters is a candidate (``rando
 inferred from its characters, and over that alphabet it must pass for random in three tests: chi-squared
 for even use of the alphabet, runs about the middle of the alphabet, and serial correlation.
 
-Short strings pass such tests too easily, so each candidate also gets the probability that ordinary text
-of its length would use the alphabet as evenly.  The Benjamini-Hochberg procedure on these, within
-classes of length, keeps the expected share of ordinary strings among the findings below a limit.  It
-needs only a histogram of the probabilities, whose size does not depend on the data.
+Short strings pass such tests too easily, so each candidate also gets a bound on the chance that an ordinary
+name, path or number looks as random.  A model of ordinary strings says how likely each character is after
+the one before it; a string that is 2**b times as likely under even use of its alphabet has a chance of at
+most 2**-b.  The Benjamini-Hochberg procedure on these, within classes of length, keeps the expected share of
+ordinary strings among the findings below a limit.  It needs only a histogram of the chances, whose size does
+not depend on the data.
 
 Everything runs as Spark SQL expressions on whole texts, which are scanned once.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +30,35 @@ _HEX = r"[0-9a-f]{24,}"
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "random")
-#: Encodings from narrow to wide: pattern of the whole string, alphabet, and the chance that two
-#: characters of ordinary text in it are equal (digits alone for the numeric ones, else prose).
+_DIGITS, _UPPER, _LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+_SYMBOLS = _DIGITS + _UPPER + _LOWER + "+/_-"
+#: Encodings from narrow to wide: pattern of the whole string, and alphabet.
 ENCODINGS = (
-    (r"^[0-9A-F]+$", "0123456789ABCDEF", 0.1),
-    (r"^[A-Z2-7]+$", "234567ABCDEFGHIJKLMNOPQRSTUVWXYZ", 0.067),
-    (r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 0.067),
-    (r"^[a-z0-9]+$", "0123456789abcdefghijklmnopqrstuvwxyz", 0.067),
-    (r"^.+$", "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz", 0.067),
+    (r"^[0-9A-F]+$", _DIGITS + "ABCDEF"),
+    (r"^[0-9a-f]+$", _DIGITS + "abcdef"),
+    (r"^[a-z]+$", _LOWER),
+    (r"^[A-Z]+$", _UPPER),
+    (r"^[A-Z2-7]+$", "234567" + _UPPER),
+    (r"^[a-z0-9]+$", _DIGITS + _LOWER),
+    (r"^[A-Z0-9]+$", _DIGITS + _UPPER),
+    (r"^[A-Za-z]+$", _UPPER + _LOWER),
+    (r"^[A-Za-z0-9]+$", _DIGITS + _UPPER + _LOWER),
+    (r"^[A-Za-z0-9+/]+$", _DIGITS + _UPPER + _LOWER + "+/"),
+    (r"^[A-Za-z0-9_-]+$", _DIGITS + _UPPER + _LOWER + "_-"),
+    (r"^.+$", _SYMBOLS),
 )
+#: Bits, in quarters as base-36 digits, that each letter (a to z) costs after a, after b and so on, in prose of several languages.
+_LETTER_PAIRS = """
+omimmrqpisqgk9nprfebgpqrps jsor8ssslfs8sshqsnorgsssfs hsosfss7csnhssersnrelsssss imrm6ssmcssmsmdssnhjisosps
+gpjekmqpjssklcnmoadhoopkpq goqsfmpndsqlsq7qsdnggqrsqq enqs7snigsriqgjqsjhigqossq bors5srlgsrormfrsmmjrrossr
+mnhoflorqsrlm7cprnedsorrsr 5sqs6sssssssssqsssssmsssss nsrs2spsissrspslspjsnsosss dsrm7nssessdrshrsrkljrrsbs
+fmss4ssscsssnsigsroqlsssrs gnhcerdmjsrmplgqrngbnppsqr qknkqfqslsrnk7pmsbkjdpnsss 8sspeasrmsshssfksfqhqsssns
+ssssssssssssssssssss1sssss enon7rmmfsqnmjgpsjhinqosnr lpfqcsqcgrrnppjlqog8jsqsos hqqsdss6bssprpgrsikknrqsmn
+ilmqapnpjsrhjblkqggfrqqfsr asss5sss9sssrsgsssssssssss esssiss59ssqsnhssonsssrsss dsbsbssrhssllsgcliqeslsqrs
+jlpsessigsslqefasmecsrhsss fnnq7popgqpopsopqqnn7pssnp
+""".split()
+#: How often a digit, capital, small letter or mark (across) follows each of them (down) in names, paths and numbers.
+_TURNS = ((0.8, 0.05, 0.05, 0.1), (0.04, 0.75, 0.15, 0.06), (0.04, 0.05, 0.85, 0.06), (0.25, 0.2, 0.5, 0.05))
 #: Largest deviation, in standard deviations, at which a string still passes a test.
 _PASS = 3.0
 _BINS = 300
@@ -54,16 +78,31 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(lengths, start, step, lambda acc: acc["spans"])).otherwise(none)
 
 
-def _below(z: Column) -> Column:
-    """Standard normal distribution function, by its logistic approximation."""
-    return 1 / (1 + F.exp(-(1.5976 * z + 0.07056 * z * z * z)))
+def _ordinary_bits(before: str, char: str) -> float:
+    """Bits that ``char`` costs after ``before`` in an ordinary string."""
+    kind = lambda c: 0 if c.isdigit() else 1 if c.isupper() else 2 if c.islower() else 3
+    turn = -log2(_TURNS[kind(before)][kind(char)])
+    if not char.isalpha():
+        return turn + log2(10 if char.isdigit() else 4)
+    if not before.isalpha():
+        return turn + log2(26)
+    return turn + int(_LETTER_PAIRS[_LOWER.index(before.lower())][_LOWER.index(char.lower())], 36) / 4
+
+
+#: For each symbol after each other, in the order of ``_SYMBOLS``.
+_ORDINARY_BITS = ",".join(f"{_ordinary_bits(a, b):.3f}" for a in _SYMBOLS for b in _SYMBOLS)
 
 
 def _tested(spans: DataFrame) -> DataFrame:
-    """Candidates with ``passes`` (random by all tests) and ``chance`` (as even in ordinary text)."""
+    """Candidates with ``passes`` (random by all tests) and ``chance`` (an ordinary string looks as random)."""
     value = F.rtrim(F.col("found"), F.lit("="))
-    chosen = F.coalesce(*[F.when(value.rlike(p), F.struct(F.lit(a).alias("alphabet"), F.lit(same).alias("same"))) for p, a, same in ENCODINGS])
+    chosen = F.coalesce(*[F.when(value.rlike(p), F.lit(a)) for p, a in ENCODINGS])
     codes = F.transform(F.split("value", ""), lambda c: F.instr(F.col("alphabet"), c) - F.lit(1))
+    symbols = F.transform(F.split("value", ""), lambda c: F.instr(F.lit(_SYMBOLS), c) - F.lit(1))
+    costs = F.split(F.lit(_ORDINARY_BITS), ",").cast("array<double>")
+    ordinary = F.aggregate("symbols", F.struct(F.lit(-1).alias("before"), F.lit(0.0).alias("bits")), lambda a, x: F.struct(
+        x.alias("before"), (a["bits"] + F.when(a["before"] < 0, 0.0).otherwise(F.get(costs, a["before"] * len(_SYMBOLS) + x))).alias("bits")),
+        lambda a: a["bits"])
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
     squares = total(F.transform(F.array_distinct("codes"), lambda c: F.pow(F.size(F.filter("codes", lambda x: x == c)), F.lit(2.0))))
     k, n = F.length("alphabet").cast("double"), F.size("codes").cast("double")
@@ -76,13 +115,13 @@ def _tested(spans: DataFrame) -> DataFrame:
     spread = (k * k - 1) / 12
     half = F.floor(k / 2) / k
     turn = 2 * half * (1 - half)
-    drift = n * (k * F.col("same") - 1)
-    return (spans.withColumn("value", value).withColumn("_e", chosen)
-            .withColumns({"alphabet": F.col("_e.alphabet"), "same": F.col("_e.same")}).withColumn("codes", codes).withColumn("pairs", pairs)
+    passes = ((F.col("uneven") - free) / F.sqrt(2 * free) < _PASS) & (F.abs("runs") < _PASS) & (F.abs("serial") < _PASS)
+    return (spans.withColumn("value", value).withColumn("alphabet", chosen)
+            .withColumns({"codes": codes, "symbols": symbols}).withColumns({"pairs": pairs, "surplus": ordinary - (n - 1) * F.log2(k)})
             .withColumns({"uneven": uneven, "runs": (changes - (n - 1) * turn) / F.sqrt((n - 1) * turn * (1 - turn)),
                           "serial": product / (spread * F.sqrt(n - 1))})
-            .withColumns({"passes": ((F.col("uneven") - free) / F.sqrt(2 * free) < _PASS) & (F.abs("runs") < _PASS) & (F.abs("serial") < _PASS),
-                          "chance": _below((F.col("uneven") - free - drift) / F.sqrt(2 * (free + 2 * drift))),
+            .withColumn("passes", passes)
+            .withColumns({"chance": F.when(F.col("passes") & (F.col("surplus") > 0), F.pow(F.lit(2.0), -F.col("surplus"))).otherwise(1.0),
                           "size_class": F.least(F.floor(F.log2(n)), F.lit(12)).cast("int")}))
 
 
