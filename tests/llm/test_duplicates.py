@@ -94,3 +94,20 @@ def test_later_passages_go(documents):
     got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(docs).collect()}
     assert got[1] == (f"begin\n{passage}\nend", []) and got[2] == ("\nown", [0, 1, 2, 3])
     assert got[3] == ("one\ntwo", []) and got[4] == ("r\nr\nr", [3, 4]) and got[5] == (None, []) and got[None] == (passage, [])
+
+
+def test_long_passages_go_wherever_they_begin_and_end(documents):
+    rng = random.Random(12)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    rows, passages = [], []
+    for i in range(0, 60, 2):
+        passage, short = words(51 + i), words(31)
+        passages.append((passage, short))
+        rows.append((i, " ".join(words(9) + passage + words(20) + short)))
+        rows.append((i + 1, " ".join(words(30) + passage[:40]) + "\n" + " ".join(passage[40:] + words(7) + short + words(5))))
+    got = {r.doc_id: r.text for r in remove_repeated_lines(documents(rows)).collect()}
+    for (first, text), (later, other), (passage, short) in zip(rows[::2], rows[1::2], passages):
+        assert got[first] == text
+        left = got[later].split()
+        assert len(set(left) & set(passage)) <= 36 and [w for w in other.split() if w not in passage] == [w for w in left if w not in passage]
+        assert " ".join(short) in got[later]
