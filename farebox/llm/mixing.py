@@ -88,7 +88,12 @@ def alternating_weights(names: list) -> dict:
 
 def mix_sources(docs: DataFrame, weigh: Callable[[list], dict] = alternating_weights, share: float = 1.5, most: float = 2.0,
                 source: str = "source", text: str = "text", order: str = "doc_id", seed: int = 0) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as the mix takes it, columns as they were."""
+    """The mix itself: rows of ``docs``, each as often as the mix takes it, columns as they were.
+
+    Rows come in an order that depends on their hash alone, so every part of the result has all sources and sizes.
+    """
     sized = docs.withColumn("_size", word_count(F.col(text)))
     return (with_copies(sized, source, "_size", weigh, share, most, order, seed).where("copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .withColumn("_order", F.xxhash64(order, "_copy", text)).repartition("_order").sortWithinPartitions("_order")
+            .select(docs.columns))

@@ -3,8 +3,8 @@
 A sequence has three capacities: tokens, documents, and attention cost (the sum of the squared piece
 lengths).  Pieces are placed longest first, each into the sequence that is left fullest among those with
 room under every capacity.  Tasks pack the documents of their own partition in blocks of bounded size;
-pieces of sequences that are not yet full pass to the next block, so only the end of a partition leaves
-room unused.  Token ids never cross the network for it.
+pieces of sequences that are not yet full pass to the next block, up to half a block; beyond that the
+fullest are closed with some room unused.  Token ids never cross the network for it.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from farebox.llm.tokens import read_vocabulary, token_ids
 
 #: Tokens that a task holds before it packs them.
 _BLOCK_TOKENS = 4_000_000
+#: Tokens in sequences that stay open for the next block.
+_OPEN_TOKENS = _BLOCK_TOKENS // 2
 #: Sequences at least this full are written out at once.
 _FULL = 0.995
 
@@ -55,6 +57,15 @@ def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], rule: str = "n
     return bins
 
 
+def closed(filled: np.ndarray, length: int, most_open: int) -> np.ndarray:
+    """Which sequences to write out: the full ones, and the fullest others until ``most_open`` tokens are left."""
+    fullest = np.argsort(-filled, kind="stable")
+    before = np.cumsum(filled[fullest]) - filled[fullest]
+    out = filled >= _FULL * length
+    out[fullest[before < filled.sum() - most_open]] = True
+    return out
+
+
 def pack_sequences(docs: DataFrame, length: int = 1024, end_id: int = 2, vocabulary: str | None = None,
                    most_documents: int | None = None, most_attention: int | None = None, rule: str = "norm",
                    weights: tuple[float, float, float] = (1.0, 0.0, 0.0), id_col: str = "doc_id",
@@ -93,9 +104,7 @@ def pack_sequences(docs: DataFrame, length: int = 1024, end_id: int = 2, vocabul
         def pack(pieces: list[tuple], last: bool) -> tuple[pa.RecordBatch, list[tuple]]:
             lengths = np.array([len(p[3]) // 4 for p in pieces])
             bins = best_fit(lengths, capacity, rule, weights)
-            full = np.bincount(bins, lengths) >= _FULL * length
-            if last or lengths[full[bins]].sum() < lengths.sum() / 2:
-                full[:] = True
+            full = closed(np.bincount(bins, lengths), length, 0 if last else _OPEN_TOKENS)
             ready = np.flatnonzero(full[bins])
             rest = [pieces[i] for i in np.flatnonzero(~full[bins])]
             return emit([pieces[i] for i in ready], bins[ready]), rest
