@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (exact_duplicates, hamming_search, mixing, near_duplicates, packing, repeated_lines, secrets, sharding,
-                         token_counts, toxicity)
+                         simhash, token_counts, toxicity)
 from farebox.sources.tables import read_table
 
 
@@ -69,3 +69,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest sign codes of every hundredth embedding among all of them."""
     codes = hamming_search.stored_codes(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
     return hamming_search.nearest_codes(codes, codes.where("id % 100 = 0"))
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of near fingerprints."""
+    return simhash.simhash_duplicates(read_table(spark, tables_dir, "documents"))
