@@ -51,6 +51,7 @@ def jobs() -> dict[str, Job]:
         "forecast_daily_ridership": forecast.run_forecast_daily_ridership,
         "daily_refresh": daily.run_daily_refresh,
         "pages_to_hourly_mart": warehouse.pages_to_hourly_mart,
+        "publish_raw_versions": warehouse.publish_raw_versions,
         "quality_gate": checks.quality_gate,
         "station_recovery_ratio": stations.station_recovery_ratio,
         "station_closure_periods": stations.station_closure_periods,

@@ -2,9 +2,9 @@
 
 Steps run in order and each writes its outputs under one run folder.  A step that finishes records
 itself in ``steps_done`` under its day; a rerun for the same day skips finished steps, so a stop in
-the middle costs only the unfinished steps, and the next day runs them all again.  Landed pages are
-loaded with the feeds' landed rows, the models are built from the newest runs of the loaded tables,
-and the checks read those tables.  Every step replaces its own outputs whole, so rerunning a
+the middle costs only the unfinished steps, and the next day runs them all again.  Pages of all feeds are
+landed by month; a month replaces the feed's landed rows of the same run only when all its pages arrived
+readable.  The models are built from the newest runs of the loaded tables, and the checks read those tables.  Every step replaces its own outputs whole, so rerunning a
 step that stopped halfway never doubles anything.
 """
 
@@ -14,17 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.plans import checks, warehouse
-from farebox.schemas import RAW_SCHEMAS
-from farebox.sources import landing
+from farebox.schemas import DATASET_TABLE, RAW_SCHEMAS
+from farebox.sources import landing, versions
 from farebox.sources.loading import load_latest, with_event_month
 from farebox.sources.tables import (
     broadcast_small_by_key, has_files, read_raw, read_table, table_path, workspace, write_table,
 )
 
-STEPS = ("extraction_state", "land_subway_pages", "land_bus_pages", "load_raw_tables",
-         "refresh_models", "quality_checks")
+STEPS = ("extraction_state", "land_pages", "load_raw_tables", "refresh_models", "quality_checks")
 _DONE_SCHEMA = "step string, rows bigint"
-PAGED_FEEDS = {"raw_subway_hourly": "subway_hourly", "raw_bus_hourly": "bus_hourly"}
 
 
 def _done(spark: SparkSession, path: str) -> dict[str, int]:
@@ -37,19 +35,27 @@ def _mark(spark: SparkSession, path: str, step: str, rows: int) -> None:
     spark.createDataFrame([(step, rows)], _DONE_SCHEMA).write.mode("append").parquet(path)
 
 
+def land_feeds(spark: SparkSession, pages: DataFrame, root: str) -> DataFrame:
+    """Land the finished months of every feed; returns the months landed anew."""
+    months = [(dataset, p.run_date, p.event_month) for dataset in DATASET_TABLE for p in
+              landing.replace_finished_months(spark, pages, dataset, f"{root}/landing/{dataset}", f"{root}/quarantine/{dataset}")]
+    return spark.createDataFrame(months, "dataset string, run_date string, event_month date")
+
+
 def landed_rows(spark: SparkSession, tables_dir: str, root: str, table: str) -> DataFrame:
-    """All landed rows of a feed; pages landed by this job replace the run's months that they hold."""
+    """All landed rows of a feed; months fetched whole by this job replace the same run's rows of them."""
     schema = RAW_SCHEMAS[table]
     rows = (read_raw(spark, tables_dir, table) if has_files(spark, table_path(tables_dir, table), schema)
             else spark.createDataFrame([], schema))
-    if table not in PAGED_FEEDS:
+    dataset = next(d for d, t in DATASET_TABLE.items() if t == table)
+    fetched = versions.parts_in_force(spark, f"{root}/landing/{dataset}")
+    if not fetched:
         return rows
-    dataset = PAGED_FEEDS[table]
-    pages = landing.read_landing(spark, f"{root}/landing/{dataset}", dataset)
-    months = broadcast_small_by_key(  # one row per run and month
-        pages.select(F.col("run_date").alias("_run"), F.col("event_month").alias("_month")).distinct())
+    months = broadcast_small_by_key(  # one row per month
+        spark.createDataFrame([(p.run_date, p.event_month) for p in fetched], "_run string, _month date"))
     replaced = (F.col("run_date") == F.col("_run")) & F.col("event_month").eqNullSafe(F.col("_month"))
     earlier = with_event_month(rows, table).join(months, replaced, "left_anti").drop("event_month")
+    pages = landing.read_landing(spark, f"{root}/landing/{dataset}", dataset)
     return earlier.unionByName(pages.drop("page_id", "event_month"), allowMissingColumns=True)
 
 
@@ -81,10 +87,8 @@ def daily_refresh(spark: SparkSession, tables_dir: str, root: str, as_of=warehou
         if step == "extraction_state":
             log = write_table(read_table(spark, tables_dir, "extract_log"), table_path(f"{root}/raw", "extract_log"))
             out = write_table(landing.month_states(log), f"{root}/extraction_state")
-        elif step in ("land_subway_pages", "land_bus_pages"):
-            dataset = "subway_hourly" if step == "land_subway_pages" else "bus_hourly"
-            out = landing.land_pages(spark, read_table(spark, tables_dir, "api_pages"), dataset,
-                                     f"{root}/landing/{dataset}", f"{root}/quarantine/{dataset}")
+        elif step == "land_pages":
+            out = land_feeds(spark, read_table(spark, tables_dir, "api_pages"), root)
         elif step == "load_raw_tables":
             out = load_tables(spark, tables_dir, root)
         elif step == "refresh_models":

@@ -12,10 +12,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import rounded_count
 from farebox.plans import marts, staging
 from farebox.schemas import RAW_SCHEMAS
-from farebox.sources.loading import load_latest, load_raw_table
-from farebox.sources.tables import has_files, read_raw, table_path, workspace, write_table
+from farebox.sources import landing, versions
+from farebox.sources.loading import load_latest, load_raw_table, with_event_month
+from farebox.sources.tables import has_files, read_raw, read_table, table_path, workspace, write_table
 
 #: The day after the last landed feed day; models are built as of this day.
 FEED_AS_OF = dt.date(2025, 1, 7)
@@ -251,11 +253,9 @@ def run_refresh_marts(spark: SparkSession, tables_dir: str, as_of=FEED_AS_OF,
 # ---------------------------------------------------------------- landing and extraction
 
 def _land(spark: SparkSession, tables_dir: str, dataset: str, out_dir: str | None) -> DataFrame:
-    from farebox.sources.landing import land_pages
-    from farebox.sources.tables import read_table
     base = out_dir.rstrip("/") if out_dir else workspace(spark, "landing", dataset)
     pages = read_table(spark, tables_dir, "api_pages")
-    return land_pages(spark, pages, dataset, f"{base}/{dataset}", f"{base}/quarantine/{dataset}")
+    return landing.land_pages(spark, pages, dataset, f"{base}/{dataset}", f"{base}/quarantine/{dataset}")
 
 
 def run_land_subway_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -268,34 +268,60 @@ def run_land_bus_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def pages_to_hourly_mart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land fetched subway pages, load their newest runs from the landed files and build the hourly station mart."""
-    from farebox.sources.landing import LANDED_FIELDS, land_pages
-    from farebox.sources.tables import read_table
     base = out_dir.rstrip("/") if out_dir else workspace(spark, "pages_to_hourly_mart")
-    land_pages(spark, read_table(spark, tables_dir, "api_pages"), "subway_hourly", f"{base}/landing", f"{base}/quarantine")
-    load_raw_table(spark, f"{base}/landing", "raw_subway_hourly", f"{base}/raw_subway_hourly")
-    schema = ", ".join(f"{f} string" for f in LANDED_FIELDS["subway_hourly"])
-    loaded = f"{base}/raw_subway_hourly"
-    rows = spark.read.schema(schema).parquet(loaded) if has_files(spark, loaded) else spark.createDataFrame([], schema)
-    mart = marts.fct_hourly_station_ridership(marts.int_subway_peak_hours(staging.stg_subway_hourly(rows)),
+    root = f"{base}/landing"
+    landing.land_pages(spark, read_table(spark, tables_dir, "api_pages"), "subway_hourly", root, f"{base}/quarantine")
+    newest = versions.newest_runs(versions.parts_in_force(spark, root))
+    loaded = write_table(versions.read_parts(spark, root, newest, landing.landed_schema("subway_hourly")), f"{base}/raw_subway_hourly")
+    mart = marts.fct_hourly_station_ridership(marts.int_subway_peak_hours(staging.stg_subway_hourly(loaded)),
                                               typed_stations(spark, tables_dir, latest=True))
     return write_table(mart, f"{base}/fct_hourly_station_ridership")
 
 
+# ---------------------------------------------------------------- published versions
+
+def publish_raw_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the subway feed of both years as one version per landing run and summarise every version's months.
+
+    Each run replaces the months it landed.  All new runs are stored in one job; a version is then only a list,
+    so runs that are already published cost nothing and months that a run didn't land are not copied.
+    """
+    root = f"{out_dir.rstrip('/')}/subway_versions" if out_dir else workspace(spark, "subway_versions")
+    table = "raw_subway_hourly"
+    feed = read_raw(spark, tables_dir, "raw_subway_hourly_2023").unionByName(read_raw(spark, tables_dir, table))
+    published = {r[0] for r in versions.versions(spark, root).select("published_run").distinct().collect()}
+    new = with_event_month(feed.where(~F.col("run_date").isin(published)) if published else feed, table)
+    added = versions.write_parts(new, root)
+    for run in sorted({p.run_date for p in added}):
+        landed = [p for p in added if p.run_date == run]
+        versions.publish(spark, root, versions.newest_runs(versions.parts_in_force(spark, root) + landed), run)
+    listed = versions.versions(spark, root).where("load is not null")
+    parts = {versions.Part(*r) for r in listed.select("run_date", "event_month", "load").distinct().collect()}
+    months = (versions.read_parts(spark, root, parts, RAW_SCHEMAS[table]).groupBy("run_date", "event_month")
+              .agg(F.count(F.lit(1)).alias("records"), F.sum(rounded_count("ridership")).alias("ridership")))
+    same = (listed["run_date"] == months["run_date"]) & listed["event_month"].eqNullSafe(months["event_month"])
+    return listed.join(months, same).select("version", listed["event_month"], "published_run",
+                                            listed["run_date"].alias("source_run"), "records", "ridership")
+
+
 def run_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from farebox.sources.landing import ingest_audit
-    return ingest_audit({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
+    return landing.ingest_audit({t: read_raw(spark, tables_dir, t) for t in RAW_TABLES})
+
 
+def run_resume_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """State of every expected month of every extraction run.
 
-def run_resume_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from farebox.sources.landing import month_states
-    from farebox.sources.tables import read_table
-    return month_states(read_table(spark, tables_dir, "extract_log"))
+    Months that are not complete are landed again whole from the pages fetched by now, if there are any.
+    """
+    states = landing.month_states(read_table(spark, tables_dir, "extract_log"))
+    if has_files(spark, table_path(tables_dir, "api_pages")):
+        root = f"{out_dir.rstrip('/')}/landing" if out_dir else workspace(spark, "resume_backfill")
+        landing.land_months(read_table(spark, tables_dir, "api_pages"), root, landing.months_to_refetch(states))
+    return states
 
 
 def run_extract_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from farebox.sources.landing import run_report
-    from farebox.sources.tables import read_table
-    return run_report(read_table(spark, tables_dir, "extract_log"))
+    return landing.run_report(read_table(spark, tables_dir, "extract_log"))
 
 
 def run_quarantine_bad_hourly_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

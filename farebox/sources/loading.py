@@ -67,19 +67,3 @@ def load_raw_table(spark: SparkSession, landed_path: str, table: str, target_pat
     landed = spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(landed_path)
     out = load_latest(landed, table) if runs == "latest" else landed
     return write_table(out, target_path)
-
-
-def read_run_folders(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Landed files laid out as ``root/<run date>/<chunk>.parquet`` (folders not named key=value).
-
-    Files are found recursively and read with the declared schema; the run date and chunk come
-    from each file's path.
-    """
-    schema = RAW_SCHEMAS[table]
-    data_schema = type(schema)([f for f in schema.fields if f.name not in ("run_date", "chunk")])
-    df = (spark.read.schema(data_schema).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "*.parquet").parquet(root))
-    path = F.col("_metadata.file_path")
-    return (df.withColumn("run_date", F.regexp_extract(path, r"/(\d{4}-\d{2}-\d{2})/[^/]+$", 1))
-            .withColumn("chunk", F.regexp_extract(path, r"/([^/]+)\.parquet$", 1))
-            .select(*schema.fieldNames()))

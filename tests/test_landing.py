@@ -8,8 +8,9 @@ import json
 from pyspark.sql import functions as F
 
 from farebox.plans import checks, daily, history, warehouse
-from farebox.schemas import RAW_SCHEMAS
-from farebox.sources import landing
+from farebox.schemas import DATASET_TABLE, RAW_SCHEMAS
+from farebox.sources import landing, versions
+from farebox.sources.loading import with_event_month
 from farebox.sources.tables import read_raw, read_table, workspace
 
 from conftest import tables_dir
@@ -44,10 +45,15 @@ def test_restart_lands_only_unfinished_months(spark):
         page(7, "f", records(6, month="2024-07"), month="2024-07-01"), page(8, "f", "[{", month="2024-07-01", attempt=2)], PAGE)
     first = pages.where("attempt = 1")
     landing.land_months(first, root, first)
-    finished_files = spark.read.parquet(f"{root}/subway_hourly/run_date=2025-01-02/event_month=2024-05-01").inputFiles()
+    finished_files = files_of_may(spark, root)
     got = {r.month_start.month: tuple(r)[3:] for r in landing.resume_landing(spark, pages, first, root).collect()}
     assert got == {5: (True, 2, True, 2), 6: (False, 1, True, 3), 7: (False, 1, False, 0)}
-    assert spark.read.parquet(f"{root}/subway_hourly/run_date=2025-01-02/event_month=2024-05-01").inputFiles() == finished_files
+    assert finished_files and files_of_may(spark, root) == finished_files
+
+
+def files_of_may(spark, root):
+    landed = landing.read_landing(spark, f"{root}/subway_hourly", "subway_hourly").where("event_month = '2024-05-01'")
+    return sorted(r[0] for r in landed.select(F.input_file_name()).distinct().collect())
 
 
 def test_mart_counts_newest_landed_runs(spark):
@@ -63,18 +69,59 @@ def test_mart_counts_newest_landed_runs(spark):
     assert got == [(5, 6, "Bk"), (5, 6, "Q"), (6, 9, "Bk"), (6, 9, "Q")]
 
 
-def test_daily_job_loads_landed_pages_and_runs_every_day(spark):
+def test_a_month_with_missing_or_unreadable_pages_keeps_its_rows(spark):
+    """Made-up feed: May is fetched whole, June lacks its last page, July has an unreadable one, August ends empty."""
+    source, root = workspace(spark, "daily_source"), workspace(spark, "daily_test")
+    rides = [("2024-05", 1), ("2024-05", 2), ("2024-06", 3), ("2024-06", 4), ("2024-07", 5), ("2024-08", 6), ("2024-09", 7)]
+    schema = RAW_SCHEMAS["raw_subway_hourly"]
+    given = [{"transit_timestamp": f"{m}-03T08:00:00.000", "station_complex_id": "1", "ridership": str(n), "run_date": "2025-01-02"}
+             for m, n in rides]
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in given], schema).write.parquet(f"{source}/raw_subway_hourly.parquet")
+    pages = [page(1, "a", records(10, 11, 12)), page(2, "b", "[]"),
+             page(3, "c", records(30, month="2024-06"), month="2024-06-01"),
+             page(4, "d", records(50, month="2024-07"), month="2024-07-01"), page(5, "e", "[{", month="2024-07-01"),
+             page(6, "f", "[]", month="2024-07-01"), page(7, "g", "[]", month="2024-08-01")]
+    daily.land_feeds(spark, spark.createDataFrame(pages, PAGE), root)
+    rows = daily.landed_rows(spark, source, root, "raw_subway_hourly").collect()
+    got = sorted((r.transit_timestamp[:7], int(r.ridership)) for r in rows)
+    assert got == [("2024-05", 10), ("2024-05", 11), ("2024-05", 12), *rides[2:]]
+    assert [r.page_id for r in spark.read.parquet(f"{root}/quarantine/subway_hourly").collect()] == [5]
+
+
+def test_daily_job_keeps_every_month_and_runs_every_day(spark):
     path, root = tables_dir("sf0.001"), workspace(spark, "daily_test")
     daily.daily_refresh(spark, path, root, stop_after="load_raw_tables")
-    landed = landing.read_landing(spark, f"{root}/landing/subway_hourly", "subway_hourly")
-    loaded = read_raw(spark, f"{root}/raw", "raw_subway_hourly")
-    assert landed.count() > 0
-    assert landed.select(*landing.LANDED_FIELDS["subway_hourly"]).subtract(
-        loaded.select(*landing.LANDED_FIELDS["subway_hourly"])).isEmpty()
+    for dataset, table in DATASET_TABLE.items():
+        fetched = {(p.run_date, str(p.event_month)) for p in versions.parts_in_force(spark, f"{root}/landing/{dataset}")}
+        before, after = ({(r.run_date, str(r.event_month)): r["count"] for r in with_event_month(rows, table)
+                          .groupBy("run_date", "event_month").count().collect()}
+                         for rows in (read_raw(spark, path, table), read_raw(spark, f"{root}/raw", table)))
+        assert {m: n for m, n in before.items() if m not in fetched} == {m: n for m, n in after.items() if m not in fetched}
+        assert set(before) <= set(after)
     next_day = daily.daily_refresh(spark, path, root, as_of=dt.date(2025, 1, 8), stop_after="extraction_state").collect()
     assert next_day[0].status == "done"
 
 
+def test_readers_never_see_a_part_of_a_load(spark):
+    root = workspace(spark, "versions_test")
+    schema = "ride string, run_date string, event_month date"
+    may, june = dt.date(2024, 5, 1), dt.date(2024, 6, 1)
+    frame = lambda *rows: spark.createDataFrame(rows, schema)
+    read = lambda: sorted(tuple(r) for r in versions.read_current(spark, root, frame().schema).collect())
+    assert read() == []
+    first = versions.write_parts(frame(("a", "r1", may), ("b", "r1", june), ("c", "r1", None)), root)
+    assert read() == []
+    versions.publish(spark, root, first, "r1")
+    assert sorted(x[0] for x in read()) == ["a", "b", "c"]
+    second = versions.write_parts(frame(("A", "r2", may), ("A", "r2", may)), root)  # the load stops here
+    assert sorted(x[0] for x in read()) == ["a", "b", "c"]
+    assert versions.publish(spark, root, versions.newest_runs(first + second), "r2") == 2
+    assert sorted(x[0] for x in read()) == ["A", "A", "b", "c"]
+    assert sorted(r[0] for r in versions.read_parts(spark, root, first, frame().schema).collect()) == ["a", "b", "c"]
+    versions.publish(spark, root, [], "r3")
+    assert read() == []
+
+
 def test_history_goes_on_from_the_stored_one(spark):
     stations = read_raw(spark, tables_dir("odd"), "raw_stations")
     source, out = workspace(spark, "history_source"), workspace(spark, "history_out")

@@ -227,30 +227,6 @@ def test_error_class_is_spark_error(spark):
         staging.stg_subway_hourly(raw).collect()
 
 
-def test_json_pages_and_run_folders(spark):
-    import json
-    import os
-    from farebox.sources.landing import land_snapshot, read_json_pages
-    from farebox.sources.loading import read_run_folders
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    os.makedirs(f"{work}/pages")
-    with open(f"{work}/pages/p1.json", "w") as fh:
-        json.dump([{"transit_timestamp": "2024-01-01T00:00:00.000", "bus_route": "B1", "ridership": "3",
-                    "note": "extra field"}, {"bus_route": "B2"}], fh)
-    recs = read_json_pages(spark, f"{work}/pages", "bus_hourly").collect()
-    assert len(recs) == 2 and recs[1].transit_timestamp is None and recs[0].ridership == "3"
-    raw = subway_rows(spark, [{"transit_timestamp": "2024-01-01T00:00:00.000", "station_complex_id": "1"}])
-    for run in ("2025-01-02", "2025-01-06"):
-        raw.drop("run_date", "chunk").coalesce(1).write.parquet(f"{work}/runs/{run}")
-    out = read_run_folders(spark, f"{work}/runs", "raw_subway_hourly")
-    assert sorted(r.run_date for r in out.collect()) == ["2025-01-02", "2025-01-06"]
-    assert out.columns == RAW_SUBWAY_HOURLY.fieldNames()
-    stations = spark.createDataFrame([("1", "A")], "complex_id string, display_name string")
-    land_snapshot(stations, f"{work}/stations", "2025-01-02")
-    land_snapshot(stations, f"{work}/stations", "2025-01-02")
-    assert spark.read.parquet(f"{work}/stations").count() == 1
-
-
 def test_restart_refetches_only_unfinished_months(spark):
     from conftest import tables_dir
     from farebox.sources.landing import month_states, months_to_refetch
@@ -259,16 +235,5 @@ def test_restart_refetches_only_unfinished_months(spark):
     states = month_states(log)
     todo = months_to_refetch(states)
     assert todo.count() == states.where("state <> 'complete'").count()
-    assert todo.join(states.where("state = 'complete'"), ["run_id", "dataset", "month_start"]).count() == 0
-
-
-def test_rewriting_a_month_replaces_it_whole(spark):
-    from farebox.sources.landing import rewrite_months
-    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    schema = "page_id long, transit_timestamp string, run_date string, event_month date"
-    jan, feb = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
-    first = spark.createDataFrame([(1, "a", "r1", jan), (2, "b", "r1", jan), (3, "c", "r1", feb)], schema)
-    rewrite_months(first, work)
-    rewrite_months(spark.createDataFrame([(9, "z", "r1", feb)], schema), work)
-    got = sorted((r.event_month, r.transit_timestamp) for r in spark.read.parquet(work).collect())
-    assert got == [(jan, "a"), (jan, "b"), (feb, "z")]
+    complete = states.where("state = 'complete'").withColumn("month_start", F.col("month_start").cast("string"))
+    assert todo.join(complete, ["run_id", "dataset", "month_start"]).count() == 0

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from farebox.plans import history, warehouse
-from farebox.sources import landing
+from farebox.sources import landing, versions
 from farebox.sources.tables import read_raw, read_table
 
 from conftest import tables_dir
@@ -56,7 +56,7 @@ def test_landing_twice_gives_the_same_rows(spark):
     quarantined = spark.read.parquet(f"{root}/q")
     landed_pages = {r.page_id for r in once}
     assert not landed_pages & {r.page_id for r in quarantined.collect()}
-    files = spark.read.parquet(f"{root}/land").select(F.input_file_name().alias("f")).groupBy("f").count()
+    files = versions.read_current(spark, f"{root}/land", landing.landed_schema("subway_hourly")).select(F.input_file_name().alias("f")).groupBy("f").count()
     assert files.agg(F.max("count")).first()[0] <= landing.ROWS_PER_FILE
 
 
@@ -72,8 +72,8 @@ def test_daily_job_resumes_after_a_stop(spark):
     from farebox.plans import daily
     path = tables_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = {r.step: r.status for r in daily.daily_refresh(spark, path, root, stop_after="land_bus_pages").collect()}
-    assert first["land_bus_pages"] == "done" and first["refresh_models"] == "pending"
+    first = {r.step: r.status for r in daily.daily_refresh(spark, path, root, stop_after="land_pages").collect()}
+    assert first["land_pages"] == "done" and first["refresh_models"] == "pending"
     second = {r.step: (r.status, r.rows) for r in daily.daily_refresh(spark, path, root).collect()}
     assert second["extraction_state"][0] == "skipped" and second["quality_checks"][0] == "done"
     assert second["refresh_models"][1] == 13 and second["quality_checks"][1] == 18
