@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import checks, daily, forecast, history, network, reports, stations, warehouse
+from farebox.plans import checks, daily, forecast, history, network, reports, stations, usage, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -53,6 +53,10 @@ def jobs() -> dict[str, Job]:
         "pages_to_hourly_mart": warehouse.pages_to_hourly_mart,
         "publish_raw_versions": warehouse.publish_raw_versions,
         "quality_gate": checks.quality_gate,
+        "quality_report_slice": checks.quality_report_slice,
+        "station_hours_by_load": usage.station_hours_by_load,
+        "trace_landed_rows": usage.trace_landed_rows,
+        "active_slots_any_span": usage.active_slots_any_span,
         "station_recovery_ratio": stations.station_recovery_ratio,
         "station_closure_periods": stations.station_closure_periods,
         "conform_station_names": stations.conform_station_names,

@@ -21,7 +21,7 @@ DAY_PERIODS = (
 OVERNIGHT = "Overnight"
 
 # Value that stands for NULL inside a hashed key, and the separator between key parts.
-SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
+SURROGATE_NULL = "<null>"
 
 
 def col_of(c: Column | str) -> Column:

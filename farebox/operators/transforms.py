@@ -1,7 +1,7 @@
 """Generic table transforms: spines, deduplication, unions, pivots and column utilities.
 
 Each is a plain DataFrame-to-DataFrame function (or a row generator over ``spark.range``) that
-Catalyst plans as one job; none collects rows to the driver.
+Catalyst plans; none collects rows to the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from farebox.functions.columns import SURROGATE_NULL, col_of
+from farebox.operators.ranking import ranked
 
 _SPINE_UNITS = ("day", "week", "month", "quarter", "year", "hour", "minute", "second")
 
@@ -189,8 +190,7 @@ def column_values(df: DataFrame, column: str, order_by: str = "count desc",
                   max_records: int | None = None, where: str | None = None) -> DataFrame:
     """Distinct values with their row counts, most frequent first (ties by value, NULL first).
 
-    Returns ``value``, ``n`` and a dense ``rank``.  The ranking window runs over the aggregated
-    distinct values only, which is one row per value.
+    Returns ``value``, ``n`` and ``rank`` without gaps or ties.  Any number of values is ranked in ranges.
     """
     src = df.where(where) if where else df
     counts = src.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
@@ -198,10 +198,8 @@ def column_values(df: DataFrame, column: str, order_by: str = "count desc",
         order = [F.col("n").desc(), F.col("value").asc_nulls_first()]
     else:
         order = [F.col("value").asc_nulls_first()]
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
-    if max_records is not None:
-        ranked = ranked.where(F.col("rank") <= max_records)
-    return ranked
+    values = ranked(counts, order, "rank")
+    return values if max_records is None else values.where(F.col("rank") <= max_records)
 
 
 def normalize_columns(df: DataFrame, exclude: list[str] | None = None, prefix: str = "",

@@ -7,7 +7,7 @@ a check that cannot read its data gets the status ``error`` and never hides anot
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,16 +49,16 @@ def check_payment_method_values(spark: SparkSession, tables_dir: str, where: str
                                  FORBIDDEN_PAYMENT_METHODS)
 
 
-def check_station_has_ridership(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.at_least_one(typed_subway(spark, tables_dir), "ridership", by=["station_complex_id"])
+def check_station_has_ridership(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.at_least_one(typed_subway(spark, tables_dir, where=where), "ridership", by=["station_complex_id"])
 
 
-def check_ridership_not_constant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.not_constant(typed_subway(spark, tables_dir), "ridership", by=["station_complex_id"])
+def check_ridership_not_constant(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.not_constant(typed_subway(spark, tables_dir, where=where), "ridership", by=["station_complex_id"])
 
 
-def check_coordinate_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.not_null_proportion(typed_subway(spark, tables_dir), "latitude", at_least=0.995,
+def check_coordinate_coverage(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.not_null_proportion(typed_subway(spark, tables_dir, where=where), "latitude", at_least=0.995,
                                  at_most=1.0, by=["borough"])
 
 
@@ -68,23 +68,23 @@ def check_hourly_grain_unique(spark: SparkSession, tables_dir: str, where: str =
         ["transit_ts", "station_complex_id", "fare_class_category", "payment_method"])
 
 
-def check_feed_recency(spark: SparkSession, tables_dir: str, as_of: str = RECENCY_AS_OF) -> DataFrame:
-    return Q.recency(typed_subway(spark, tables_dir), "transit_ts", "day", 7, as_of,
+def check_feed_recency(spark: SparkSession, tables_dir: str, as_of: str = RECENCY_AS_OF, where: str = "true") -> DataFrame:
+    return Q.recency(typed_subway(spark, tables_dir, where=where), "transit_ts", "day", 7, as_of,
                      by=["station_complex_id"])
 
 
-def check_staged_vs_raw_rowcount(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.equal_rowcount(raw(spark, tables_dir, "raw_subway_hourly"), typed_subway(spark, tables_dir),
-                            by=["station_complex_id"])
+def check_staged_vs_raw_rowcount(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.equal_rowcount(raw(spark, tables_dir, "raw_subway_hourly", where),
+                            typed_subway(spark, tables_dir, where=where), by=["station_complex_id"])
 
 
-def check_mart_fewer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_mart_fewer_rows(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
     """Rows per day of the hourly station mart against those of the typed feed, without building the mart.
 
     The mart has a row for each hour of a station name and each listed row of its id, or one if the id
     is not listed.
     """
-    hours = (typed_subway(spark, tables_dir)
+    hours = (typed_subway(spark, tables_dir, where=where)
              .groupBy("transit_date", "station_complex_id", "station_complex_name", "transit_hour")
              .agg(F.count(F.lit(1)).alias("typed")))
     stations = hours.groupBy("transit_date", "station_complex_id").agg(
@@ -99,14 +99,14 @@ def check_mart_fewer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                        Q.surplus_rows(F.col("count_our_model"), F.col("count_comparison_model")).alias("row_count_delta"))
 
 
-def check_station_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    child = raw(spark, tables_dir, "raw_subway_hourly").where(F.col("transit_mode") == "subway")
+def check_station_relationships(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    child = raw(spark, tables_dir, "raw_subway_hourly", where).where(F.col("transit_mode") == "subway")
     parent = latest_raw(spark, tables_dir, "raw_stations")
     return Q.relationships_where(child, "station_complex_id", parent, "complex_id")
 
 
-def _december(spark: SparkSession, tables_dir: str, run_date: str) -> DataFrame:
-    r = raw(spark, tables_dir, "raw_subway_hourly")
+def _december(spark: SparkSession, tables_dir: str, run_date: str, where: str) -> DataFrame:
+    r = raw(spark, tables_dir, "raw_subway_hourly", where)
     return r.where((F.col("run_date") == run_date) & F.col("transit_timestamp").startswith(SHARED_MONTH))
 
 
@@ -114,39 +114,39 @@ RUN_COMPARE_COLUMNS = ["transit_timestamp", "station_complex_id", "station_compl
                        "fare_class_category", "payment_method", "ridership", "transfers"]
 
 
-def check_runs_equal_december(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.equality(_december(spark, tables_dir, FIRST_RUN), _december(spark, tables_dir, SECOND_RUN),
+def check_runs_equal_december(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.equality(_december(spark, tables_dir, FIRST_RUN, where), _december(spark, tables_dir, SECOND_RUN, where),
                       compare_columns=RUN_COMPARE_COLUMNS)
 
 
-def check_station_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.cardinality_equality(raw(spark, tables_dir, "raw_subway_hourly"), "station_complex_id",
-                                  typed_subway(spark, tables_dir), "station_complex_id")
+def check_station_cardinality(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    return Q.cardinality_equality(raw(spark, tables_dir, "raw_subway_hourly", where), "station_complex_id",
+                                  typed_subway(spark, tables_dir, where=where), "station_complex_id")
 
 
-def check_hourly_sequence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def check_hourly_sequence_gaps(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
     """Hour gaps and repeats per station."""
-    return Q.sequential_gaps(typed_subway(spark, tables_dir), "transit_ts", datepart="hour", by=["station_complex_id"])
+    return Q.sequential_gaps(typed_subway(spark, tables_dir, where=where), "transit_ts", datepart="hour", by=["station_complex_id"])
 
 
-def check_page_offsets_sequential(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = read_table(spark, tables_dir, "extract_log")
+def check_page_offsets_sequential(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    log = read_table(spark, tables_dir, "extract_log").where(where)
     return Q.sequential_values(log, "page_offset", interval=PAGE_SIZE,
                                by=["run_id", "dataset", "month_start"],
                                output=["run_id", "dataset", "month_start", "page_offset",
                                        "previous_page_offset"])
 
 
-def check_extract_intervals_exclusive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = read_table(spark, tables_dir, "extract_log").select(
+def check_extract_intervals_exclusive(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    log = read_table(spark, tables_dir, "extract_log").where(where).select(
         "run_id", F.col("started_at").cast("timestamp_ntz").alias("started_at"),
         F.col("finished_at").cast("timestamp_ntz").alias("finished_at"))
     return Q.mutually_exclusive_ranges(log, "started_at", "finished_at", partition_by=["run_id"],
                                        gaps="allowed", zero_length_range_allowed=False)
 
 
-def check_station_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    st = latest_raw(spark, tables_dir, "raw_stations")
+def check_station_constraints(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
+    st = latest_raw(spark, tables_dir, "raw_stations", where)
     return (Q.column_constraints(st, "complex_id", not_null=True, unique=True)
             .unionByName(Q.column_constraints(st, "borough", accepted_values=BOROUGH_CODES)))
 
@@ -177,19 +177,35 @@ CHECKS = {
 }
 
 
+# Tables whose rows a filter chooses for the checks that don't look at the subway feed.
+OTHER_TABLES = {
+    "check_bridge_total_covers_classes": "raw_bridges_tunnels",
+    "check_station_routes_not_blank": "raw_stations",
+    "check_station_constraints": "raw_stations",
+    "check_page_offsets_sequential": "extract_log",
+    "check_extract_intervals_exclusive": "extract_log",
+}
+
+
+def checked_table(name: str) -> str:
+    """The table that a check judges; a filter applies to its rows before anything else."""
+    return OTHER_TABLES.get(name, "raw_subway_hourly")
+
+
 # Checks answered together by one per-station aggregate over the raw subway rows.
 STATION_PROFILE_CHECKS = ("check_station_has_ridership", "check_ridership_not_constant", "check_feed_recency",
                           "check_staged_vs_raw_rowcount", "check_station_cardinality")
 
 
-def station_profile_failures(spark: SparkSession, tables_dir: str, as_of: str = RECENCY_AS_OF) -> DataFrame:
+def station_profile_failures(spark: SparkSession, tables_dir: str, as_of: str = RECENCY_AS_OF,
+                             where: str = "true") -> DataFrame:
     """Failure counts of the five station-grouped checks from a single scan of the subway feed.
 
     One partial aggregation per station yields raw and typed row counts, the non-NULL and distinct
     ridership counts and the latest stamp; each check's failure count follows from those per-station
     figures exactly as from its own violations.
     """
-    raw_rows = raw(spark, tables_dir, "raw_subway_hourly")
+    raw_rows = raw(spark, tables_dir, "raw_subway_hourly", where)
     ts = F.col("transit_timestamp")
     stamp = F.when(ts.isNotNull(), wallclock(ts))
     rides = F.when(ts.isNotNull(), rounded_count("ridership"))
@@ -216,13 +232,13 @@ def station_profile_failures(spark: SparkSession, tables_dir: str, as_of: str =
 BOROUGH_PROFILE_CHECKS = ("check_ridership_range", "check_coordinate_coverage", "check_payment_method_values")
 
 
-def borough_profile_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+def borough_profile_failures(spark: SparkSession, tables_dir: str, where: str = "true") -> DataFrame:
     """Failure counts of three row-level subway checks from a single scan of the subway feed.
 
     Per borough: typed rows, typed rows with a latitude, typed rows with negative ridership and the
     forbidden payment spellings seen (over every raw row); the checks' counts follow exactly.
     """
-    raw_rows = raw(spark, tables_dir, "raw_subway_hourly")
+    raw_rows = raw(spark, tables_dir, "raw_subway_hourly", where)
     typed_row = F.col("transit_timestamp").isNotNull()
     pay = F.col("payment_method")
     forbidden = F.when(pay.isin(FORBIDDEN_PAYMENT_METHODS), pay)
@@ -242,13 +258,14 @@ def borough_profile_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str, checks: dict | None = None,
-                    fuse: bool = True) -> DataFrame:
+                    fuse: bool = True, filters: dict[str, str] | None = None) -> DataFrame:
     """``(check_name, failures, status)`` for every check, as one lazy union of aggregates.
 
-    With ``fuse`` the station-grouped checks share one scan (``station_profile_failures``) and so
-    do three row-level subway checks (``borough_profile_failures``).
+    ``filters`` names, by table, the rows that the checks of that table look at.  With ``fuse`` the
+    station-grouped checks share one scan (``station_profile_failures``) and so do three row-level subway
+    checks (``borough_profile_failures``).
     """
-    chosen = checks or CHECKS
+    chosen, filters = checks or CHECKS, filters or {}
     rows = []
     fused_station = fuse and all(n in chosen for n in STATION_PROFILE_CHECKS)
     fused_borough = fuse and all(n in chosen for n in BOROUGH_PROFILE_CHECKS)
@@ -258,23 +275,26 @@ def quality_summary(spark: SparkSession, tables_dir: str, checks: dict | None =
         if name in skip:
             continue
         fail: Column | None = failures() if failures else None
-        rows.append(Q.check_summary(name, job(spark, tables_dir), fail))
+        rows.append(Q.check_summary(name, job(spark, tables_dir, where=filters.get(checked_table(name), "true")), fail))
+    subway = filters.get("raw_subway_hourly", "true")
     if fused_station:
-        rows.append(station_profile_failures(spark, tables_dir))
+        rows.append(station_profile_failures(spark, tables_dir, where=subway))
     if fused_borough:
-        rows.append(borough_profile_failures(spark, tables_dir))
+        rows.append(borough_profile_failures(spark, tables_dir, where=subway))
     return reduce(lambda a, b: a.unionByName(b), rows)
 
 
-def outcomes(spark: SparkSession, tables_dir: str, checks: dict | None = None) -> list[tuple]:
+def outcomes(spark: SparkSession, tables_dir: str, checks: dict | None = None,
+             filters: dict[str, str] | None = None) -> list[tuple]:
     """``(check_name, failures, status)`` of every check; one that cannot run has no count and status ``error``."""
     chosen = checks or CHECKS
     try:
-        return [tuple(r) for r in quality_summary(spark, tables_dir, chosen).collect()]
+        return [tuple(r) for r in quality_summary(spark, tables_dir, chosen, filters=filters).collect()]
     except PySparkException:
         if len(chosen) == 1:
             return [(next(iter(chosen)), None, "error")]
-        return [outcome for name, check in chosen.items() for outcome in outcomes(spark, tables_dir, {name: check})]
+        return [outcome for name, check in chosen.items()
+                for outcome in outcomes(spark, tables_dir, {name: check}, filters)]
 
 
 def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -285,6 +305,26 @@ def quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return write_table(spark.createDataFrame(rows, "check_name string, failures long, status string").coalesce(1), path)
 
 
+#: The part of each table that ``quality_report_slice`` judges.
+SLICE = {"raw_subway_hourly": "borough = 'Manhattan'", "raw_stations": "borough = 'M'",
+         "raw_bridges_tunnels": "holiday = '0'", "extract_log": "dataset = 'subway_hourly'"}
+
+
+def quality_report_slice(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                         filters: dict[str, str] | None = None) -> DataFrame:
+    """Run every check over a slice of each table and write the report, replaced in full.
+
+    ``rows_checked`` is the size of the slice, so that a pass over nothing shows.
+    """
+    filters = SLICE if filters is None else filters
+    path = f"{out_dir.rstrip('/')}/quality_report_slice" if out_dir else workspace(spark, "quality_report_slice")
+    sizes = {t: read_table(spark, tables_dir, t).where(filters.get(t, "true")).count() for t in {*map(checked_table, CHECKS)}}
+    rows = [(name, sizes[checked_table(name)], failures, status)
+            for name, failures, status in outcomes(spark, tables_dir, filters=filters)]
+    schema = "check_name string, rows_checked long, failures long, status string"
+    return write_table(spark.createDataFrame(rows, schema).coalesce(1), path)
+
+
 #: Rules of the gate: the check, the rows it looks at, and the failures above which it warns and fails.
 GATE_RULES = (
     ("check_ridership_range", "transit_mode = 'subway'", 0, 1000),
@@ -300,9 +340,7 @@ def quality_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     path = f"{out_dir.rstrip('/')}/quality_gate" if out_dir else workspace(spark, "quality_gate")
     report = []
     for name, where, warn_above, error_above in rules:
-        check, failures = CHECKS[name]
-        filtered = partial(check, where=where)
-        found = outcomes(spark, tables_dir, {name: (filtered, failures)})[0][1]
+        found = outcomes(spark, tables_dir, {name: CHECKS[name]}, {checked_table(name): where})[0][1]
         status = ("error" if found is None or found > error_above else "warn" if found > warn_above else "pass")
         report.append((name, found, status))
     return write_table(spark.createDataFrame(report, "check_name string, failures long, status string").coalesce(1), path)

@@ -84,7 +84,7 @@ def test_surrogate_key_is_the_md5_of_the_joined_text(spark):
     marked, empty = df.select(T.surrogate_key(["station", "method", "hour"]),
                               T.surrogate_key(["station", "method", "hour"], nulls_as_empty=True)).first()
     assert empty == hashlib.md5(b"611--8").hexdigest()
-    assert marked == hashlib.md5(b"611-_dbt_utils_surrogate_key_null_-8").hexdigest()
+    assert marked == hashlib.md5(b"611-<null>-8").hexdigest()
 
 
 def test_safe_arithmetic(spark):
