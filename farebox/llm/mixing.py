@@ -2,8 +2,9 @@
 
 Every document of a source is expected the same number of times.  The documents of a source are put
 in order of size, their expected copies are summed along that order, one random offset per source is
-added, and a document is emitted once for each whole number its own stretch crosses.  A source thus
-comes within about one document of its target, and reruns take the same documents.
+added, and a document is emitted once for each whole number its own stretch crosses.  The offset decides
+by a few documents how much a source gives, so of several offsets the one that comes nearest to the
+target is taken.  Reruns take the same documents.
 
 Positions come from a range partitioning by source and size, so a source with a third of all rows is
 spread over many tasks; only one count per task and source is summed.
@@ -20,6 +21,8 @@ from farebox.llm.storage import stored
 
 #: Expected copies are whole multiples of 2 ** -_FRACTION_BITS, so sums along a source are exact.
 _FRACTION_BITS = 24
+#: Offsets that are tried for each source.
+_OFFSETS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -75,10 +78,20 @@ def with_copies(rows: DataFrame, source: str, size: str, weigh: Callable[[list],
         [(s, sizes[s], float(targets[s]), round(unit * targets[s] / sizes[s]) if sizes[s] else 0) for s in names],
         "_source string, source_size long, target double, _step long")
     offset = F.pmod(F.xxhash64(F.coalesce(F.col("_source"), F.lit("")), F.lit(seed)), F.lit(unit))
-    crossed = lambda steps: F.shiftright(F.col("_offset") + steps * F.col("_step"), _FRACTION_BITS)
-    return (placed.join(F.broadcast(plan.withColumn("_offset", offset)), F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("copies", (crossed(F.col("position") + 1) - crossed(F.col("position"))).cast("int"))
-            .drop("_source", "_step", "_offset", "position"))
+    joined = placed.join(F.broadcast(plan.withColumn("_offset", offset)), F.col(source).eqNullSafe(F.col("_source")))
+
+    def copies(start: Column) -> Column:
+        crossed = [F.shiftright(start + steps * F.col("_step"), _FRACTION_BITS) for steps in (F.col("position") + 1, F.col("position"))]
+        return crossed[0] - crossed[1]
+
+    starts = [(F.col("_offset") + number * unit // _OFFSETS) % unit for number in range(_OFFSETS)]
+    taken = joined.groupBy("_source").agg(F.first("target").alias("_target"), F.first("_offset").alias("_offset"),
+                                          *[F.sum(copies(start) * F.col(size)).alias(f"_{i}") for i, start in enumerate(starts)])
+    tries = F.array(*[F.struct(F.abs(F.col(f"_{i}") - F.col("_target")), start) for i, start in enumerate(starts)])
+    best = stored(taken.select(F.col("_source").alias("_for"), F.array_min(tries)["col2"].alias("_start")), "offsets")  # one row a source
+    return (joined.join(F.broadcast(best), F.col("_source").eqNullSafe(F.col("_for")))
+            .withColumn("copies", copies(F.col("_start")).cast("int"))
+            .drop("_source", "_step", "_offset", "position", "_for", "_start"))
 
 
 def alternating_weights(names: list) -> dict:
@@ -92,8 +105,9 @@ def mix_sources(docs: DataFrame, weigh: Callable[[list], dict] = alternating_wei
 
     Rows come in an order that depends on their hash alone, so every part of the result has all sources and sizes.
     """
-    sized = docs.withColumn("_size", word_count(F.col(text)))
-    return (with_copies(sized, source, "_size", weigh, share, most, order, seed).where("copies > 0")
+    row = F.struct(*docs.columns).alias("_row")
+    sized = docs.select(row, F.col(source).alias("_group"), F.col(order).alias("_id"), word_count(F.col(text)).alias("_size"))
+    return (with_copies(sized, "_group", "_size", weigh, share, most, "_id", seed).where("copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .withColumn("_order", F.xxhash64(order, "_copy", text)).repartition("_order").sortWithinPartitions("_order")
-            .select(docs.columns))
+            .withColumn("_order", F.xxhash64("_id", "_copy", F.col("_row")[text])).repartition("_order").sortWithinPartitions("_order")
+            .select("_row.*"))

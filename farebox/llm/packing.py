@@ -25,10 +25,12 @@ _BLOCK_TOKENS = 4_000_000
 _OPEN_TOKENS = _BLOCK_TOKENS // 2
 #: Sequences at least this full are written out at once.
 _FULL = 0.995
+#: How much what is left of tokens, documents and attention cost counts when a sequence is chosen.
+WEIGHTS = (1.0, 0.1, 0.1)
 
 
 def best_fit(lengths: np.ndarray, capacity: tuple[int, int, int], rule: str = "norm",
-             weights: tuple[float, float, float] = (1.0, 0.0, 0.0)) -> np.ndarray:
+             weights: tuple[float, float, float] = WEIGHTS) -> np.ndarray:
     """The bin of each piece, all capacities (tokens, documents, attention cost) kept.
 
     ``rule`` "norm" takes the bin whose weighted residual is smallest after the piece is in, "dot" the
@@ -68,7 +70,7 @@ def closed(filled: np.ndarray, length: int, most_open: int) -> np.ndarray:
 
 def pack_sequences(docs: DataFrame, length: int = 1024, end_id: int = 2, vocabulary: str | None = None,
                    most_documents: int | None = None, most_attention: int | None = None, rule: str = "norm",
-                   weights: tuple[float, float, float] = (1.0, 0.0, 0.0), id_col: str = "doc_id",
+                   weights: tuple[float, float, float] = WEIGHTS, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """One row per piece: id, piece, start, length, ids, sequence_id and offset.
 
@@ -118,7 +120,7 @@ def pack_sequences(docs: DataFrame, length: int = 1024, end_id: int = 2, vocabul
                 cuts = [0, *range(first, len(ids) + 1, length)]
                 for n, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     piece = (key, n, a, ids[a:b].tobytes())
-                    if b - a == length:
+                    if b - a == length and length**2 <= capacity[2]:
                         whole.append(piece)
                         held_whole += length
                     else:

@@ -84,7 +84,7 @@ def _word_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(texts: DataFrame) -> DataFrame:
-    """(id, size, place, window): the hash of the lines or words, ``size`` of them, that begin at each place."""
+    """(id, hash, size, place, window) of rows (id, text, hash): the lines or words, ``size`` of them, that begin at each place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -93,10 +93,10 @@ def _windows(texts: DataFrame) -> DataFrame:
                 for size, found in ((_LINES, _line_windows(part.column(1))), (_WORDS, _word_windows(part.column(1)))):
                     owner, place, window = found
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0).take(pa.array(owner)), pa.array(np.full(len(owner), size, np.int32)),
-                         pa.array(place.astype(np.int32)), pa.array(window.view(np.int64))], names=["id", "size", "place", "window"])
+                        [part.column(0).take(pa.array(owner)), part.column(2).take(pa.array(owner)), pa.array(np.full(len(owner), size, np.int32)),
+                         pa.array(place.astype(np.int32)), pa.array(window.view(np.int64))], names=["id", "hash", "size", "place", "window"])
 
-    return texts.mapInArrow(run, "id long, size int, place int, window long")
+    return texts.mapInArrow(run, "id long, hash long, size int, place int, window long")
 
 
 def _rest(text: str, lines: set[int], words: np.ndarray) -> tuple[str, list[int]]:
@@ -143,29 +143,32 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     A later occurrence that overlaps the first one in the same document leaves that one alone.  Words are
     compared without regard to white space and the case of ASCII letters.  Rows without an id, and texts with
     fewer than three lines and 50 words, stay as they are.  Rows that repeat an id and text count as one and
-    are treated alike.
+    are treated alike; rows that repeat an id only are documents of their own.
     """
-    windows = stored(_windows(docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
-                                                                            F.col(text_col).alias("text"))), "line_windows")
-    repeated = (windows.groupBy("window").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("times")).where("times > 1")
-                .select("window", "first_id"))
+    text_hash = F.xxhash64(text_col)
+    windows = stored(_windows(docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), text_hash.alias("hash"))), "line_windows")
+    repeated = stored(windows.groupBy("window").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("times"))
+                      .where("times > 1").select("window", "first_id"), "repeated")
     found = stored(windows.join(repeated, "window"), "repeated_windows")
-    kept = found.where("id = first_id").groupBy("window").agg(F.min("place").alias("first_place"))
-    own = (F.col("id") == F.col("first_id"))
+    kept = stored(found.where("id = first_id").groupBy("window").agg(F.min(F.struct("hash", "place")).alias("first"))
+                  .select("window", F.col("first.hash").alias("first_hash"), F.col("first.place").alias("first_place")), "first_places")
+    own = (F.col("id") == F.col("first_id")) & (F.col("hash") == F.col("first_hash"))
     begin = F.when(own, F.greatest("place", F.col("first_place") + F.col("size"))).otherwise(F.col("place"))
     last = F.col("place") + F.col("size") - 1
     covered = F.when(F.col("size") == _LINES, F.sequence("begin", "last").cast("array<long>")).otherwise(
         F.array(F.shiftleft(F.col("begin").cast("long"), 32).bitwiseOR(F.col("last").cast("long"))))
     removed = (found.join(kept, "window").where(~own | (F.col("place") > F.col("first_place")))
                .withColumns({"begin": begin, "last": last}).where("begin <= last")
-               .select("id", "size", F.explode(covered).alias("part"))
-               .groupBy("id").agg(F.collect_set(F.when(F.col("size") == _LINES, F.col("part"))).alias("_lines"),
-                                  F.collect_set(F.when(F.col("size") == _WORDS, F.col("part"))).alias("_words"))
-               .withColumnRenamed("id", "_id"))
+               .select("id", "hash", "size", F.explode(covered).alias("part"))
+               .groupBy("id", "hash").agg(F.collect_set(F.when(F.col("size") == _LINES, F.col("part"))).alias("_lines"),
+                                          F.collect_set(F.when(F.col("size") == _WORDS, F.col("part"))).alias("_words"))
+               .withColumnsRenamed({"id": "_id", "hash": "_hash"}))
     clean = F.pandas_udf(_without, "text string, gone array<int>")
     touched = F.col("_lines").isNotNull()
     # The places grow with the documents, so they are never a side to broadcast.
-    return (docs.drop("removed_lines").join(removed.hint("merge"), F.col(id_col) == F.col("_id"), "left").drop("_id")
+    return (docs.drop("removed_lines").join(removed.hint("merge"), (F.col(id_col) == F.col("_id")) & (text_hash == F.col("_hash")), "left")
+            .drop("_id", "_hash")
             .withColumn("_clean", clean(F.when(touched, F.col(text_col)), "_lines", "_words"))
             .withColumn(text_col, F.coalesce("_clean.text", text_col))
             .withColumn("removed_lines", F.coalesce("_clean.gone", F.array().cast("array<int>")))

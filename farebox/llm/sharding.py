@@ -2,18 +2,23 @@
 
 The rows of each input partition are put in random order.  How many of them go to each shard is drawn
 from the multivariate hypergeometric distribution, which is what a uniform shuffle of all rows would
-give, so every shard gets exactly its size without any coordination.  The rows are exchanged and put in
-random order again, in blocks of bounded size; a shard of several blocks deals its rows to them in turn.
+give, so every shard gets exactly its size without any coordination.  Counts are drawn for groups of
+partitions first and then, in tasks, for the partitions of each group.  The rows are exchanged and sorted by
+a random number: its first part names a block of bounded size, and the blocks of a shard follow each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
 
+#: Partitions whose counts are drawn in one task.
+_GROUP = 1000
+
 
 def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
     """How many of ``drawn`` items without replacement are good; exact for populations of any size.
@@ -35,14 +40,18 @@ def hypergeometric(rng: np.random.Generator, good: int, bad: int, drawn: int) ->
     return mode - len(falling) + int(np.searchsorted(np.cumsum(weights), rng.random() * weights.sum(), side="right"))
 
 
-def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
-    """Rows from each partition (down) to each shard (across); shard sizes differ by one at most."""
-    rng = np.random.default_rng(seed)
-    left = [sum(rows) // shards + (s < sum(rows) % shards) for s in range(shards)]
-    out = np.zeros((len(rows), shards), np.int64)
+def shard_sizes(rows: int, shards: int) -> list[int]:
+    """Sizes that differ by one at most."""
+    return [rows // shards + (s < rows % shards) for s in range(shards)]
+
+
+def communication_matrix(rows: list[int], sizes: list[int], rng: np.random.Generator) -> np.ndarray:
+    """Rows from each partition (down) to each shard (across) when the shards take ``sizes`` of these rows."""
+    left = [int(n) for n in sizes]
+    out = np.zeros((len(rows), len(left)), np.int64)
     for p, open_rows in enumerate(rows):
         rest = sum(left)
-        for s in range(shards):
+        for s in range(len(left)):
             rest -= left[s]
             out[p, s] = hypergeometric(rng, left[s], rest, open_rows)
             open_rows -= out[p, s]
@@ -50,29 +59,46 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     return out
 
 
+def _routes(counts: DataFrame, shards: int, seed: int) -> DataFrame:
+    """For each partition in ``counts(part, n)`` where its rows for each shard end, and how far they move to their arrival."""
+    group = F.floor(F.col("part") / _GROUP)
+    groups = sorted(tuple(r) for r in counts.groupBy(group).agg(F.sum("n")).collect())
+    drawn = communication_matrix([n for _, n in groups], shard_sizes(sum(n for _, n in groups), shards), np.random.default_rng(seed))
+    first = np.cumsum(drawn, axis=0) - drawn
+    shares = {g: (drawn[i].tolist(), first[i].tolist()) for i, (g, _) in enumerate(groups)}
+
+    def draw(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        sizes, start = shares[key[0]]
+        parts = parts.sort_values("part")
+        matrix = communication_matrix(parts["n"].tolist(), sizes, np.random.default_rng([seed, key[0] + 1]))
+        until = np.cumsum(matrix, axis=1)
+        earlier = np.cumsum(matrix, axis=0) - matrix + np.array(start)
+        return pd.DataFrame({"to": parts["part"].to_numpy(), "until": until.tolist(), "shift": (earlier - until + matrix).tolist()})
+
+    return counts.groupBy(group.alias("group")).applyInPandas(draw, "to int, until array<long>, shift array<long>")
+
+
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_rows: int = 100_000) -> DataFrame:
     """``docs`` with ``shard`` (from 0) and ``slot``, the place in the shard (gapless from 0).
 
-    Every row is placed, whatever its columns hold; repeated rows are rows of their own.  The matrix sent
-    to the executors holds two numbers for each partition and shard.  An empty table gives empty shards.
+    Every row is placed, whatever its columns hold; repeated rows are rows of their own.  An empty table gives
+    empty shards.
     """
-    spark = docs.sparkSession
-    local = (docs.withColumn("_part", F.spark_partition_id()).withColumn("_key", F.rand(seed))
-             .sortWithinPartitions("_key").withColumn("_at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
-    local = stored(local.drop("_key"), "permuted")
-    counts = sorted(tuple(r) for r in local.groupBy("_part").agg(F.count(F.lit(1))).collect())
-    matrix = communication_matrix([n for _, n in counts], shards, seed)
-    until = np.cumsum(matrix, axis=1)
-    earlier = np.cumsum(matrix, axis=0) - matrix
-    routes = spark.createDataFrame(
-        [(p, [int(x) for x in until[i]], [int(x) for x in earlier[i] - until[i] + matrix[i]]) for i, (p, _) in enumerate(counts)],
-        "_to int, _until array<long>, _shift array<long>")
-    blocks = max(1, -(-sum(n for _, n in counts) // (shards * block_rows)))
-    sent = (local.join(F.broadcast(routes), F.col("_part") == F.col("_to"))
-            .withColumn("shard", F.size(F.filter("_until", lambda end: end <= F.col("_at"))))
-            .withColumn("_arrival", F.col("_at") + F.element_at("_shift", F.col("shard") + 1))
-            .withColumn("_block", F.col("_arrival") % blocks)
-            .drop("_part", "_at", "_to", "_until", "_shift"))
-    again = Window.partitionBy("shard", "_block").orderBy(F.xxhash64("_arrival", "shard", F.lit(seed)), "_arrival")
-    return (sent.withColumn("slot", (F.row_number().over(again) - 1) * F.lit(blocks) + F.col("_block"))
-            .drop("_arrival", "_block"))
+    local = (docs.select(F.struct(*docs.columns).alias("row"), F.spark_partition_id().alias("part"), F.rand(seed).alias("key"))
+             .sortWithinPartitions("key").withColumn("at", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
+    local = stored(local.drop("key"), "permuted")
+    counts = stored(local.groupBy("part").agg(F.count(F.lit(1)).alias("n")), "partition_sizes")
+    routes = stored(_routes(counts, shards, seed), "routes")
+    blocks = max(1, -(-(counts.agg(F.sum("n")).first()[0] or 0) // (shards * block_rows)))
+    arrival = F.col("at") + F.element_at("shift", F.col("shard") + 1)
+    sent = (local.join(routes, F.col("part") == F.col("to"))
+            .withColumn("shard", F.size(F.filter("until", lambda end: end <= F.col("at"))))
+            .withColumn("key", F.xxhash64(arrival, "shard", F.lit(seed)))
+            .withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+            .select("row", "shard", "block", "key"))
+    sizes = sent.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stored(sizes.select("shard", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")), "block_starts")
+    again = Window.partitionBy("shard", "block").orderBy("key")
+    return (sent.withColumn("place", F.row_number().over(again) - 1).join(starts, ["shard", "block"])
+            .select("row.*", "shard", (F.col("start") + F.col("place")).alias("slot")))

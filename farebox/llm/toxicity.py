@@ -239,5 +239,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
     """``docs`` without the rows that score at least ``limit``, columns as they were."""
-    return score_toxicity(docs.withColumn("_text", F.col("text")), fit_toxicity(docs, labels), "_text").where(
-        F.col("score") < limit).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_row"), F.col("text").alias("_text"))
+    return score_toxicity(rows, fit_toxicity(docs, labels), "_text").where(F.col("score") < limit).select("_row.*")

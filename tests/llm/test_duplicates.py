@@ -96,6 +96,14 @@ def test_later_passages_go(documents):
     assert got[3] == ("one\ntwo", []) and got[4] == ("r\nr\nr", [3, 4]) and got[5] == (None, []) and got[None] == (passage, [])
 
 
+def test_rows_that_share_only_an_id_keep_their_own_lines(documents):
+    docs = documents([(1, "one\ntwo\nthree"), (2, "alpha\nbeta\ngamma\ndelta"), (2, "one\ntwo\nthree\nfour"), (2, "one\ntwo\nthree\nfour")])
+    assert sorted(r.text for r in remove_repeated_lines(docs).collect()) == ["alpha\nbeta\ngamma\ndelta", "four", "four", "one\ntwo\nthree"]
+    same = documents([(2, "a\nb\nc\nx"), (2, "y\na\nb\nc")])
+    assert sorted(len(r.text) for r in remove_repeated_lines(same).collect()) == [1, 7]
+    assert remove_repeated_lines(documents([])).collect() == []
+
+
 def test_long_passages_go_wherever_they_begin_and_end(documents):
     rng = random.Random(12)
     words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
