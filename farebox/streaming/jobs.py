@@ -7,6 +7,9 @@ checkpoint, so a stopped or failed query resumes at the first uncommitted batch:
   visible exactly once;
 * running totals and the newest-run merge keep aggregation state in the checkpoint and upsert each
   batch's changed keys into a keyed Parquet table (a replayed batch rewrites the same values);
+* the network's hours keep running sums of both feeds by run, so either feed may run ahead or land late;
+* station outages keep the first and last served hour of every station and day, which is all that a gap of
+  more than a day depends on, and report an outage once while it lasts;
 * the borough window counts close one-hour event-time windows after a lateness allowance and
   drop rows that arrive later.
 
@@ -16,10 +19,11 @@ and stops, ``{"processingTime": "1 minute"}`` keeps polling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farebox.functions.columns import safe_ratio
 from farebox.operators.merge import upsert_by_key
 from farebox.plans import staging
 from farebox.schemas import RAW_BUS_HOURLY, RAW_SUBWAY_HOURLY
@@ -156,3 +160,78 @@ def read_windowed_borough_counts(spark: SparkSession, out_dir: str) -> DataFrame
     if not has_files(spark, out_dir):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(out_dir)
+
+
+# ---------------------------------------------------------------- riders of the whole network
+
+def start_network_hours(spark: SparkSession, subway_dir: str, bus_dir: str, table_dir: str, checkpoint_dir: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Bring the riders of both feeds together by clock hour as they land.
+
+    Sums are kept for each hour, feed and run, and the table holds those of the newest run, so hours that are
+    landed again don't count twice.  State grows with the hours of the calendar, not with rows.
+    """
+    subway = staging.stg_subway_hourly(landed_stream(spark, subway_dir, RAW_SUBWAY_HOURLY), keep=("run_date",))
+    bus = staging.stg_bus_hourly(landed_stream(spark, bus_dir, RAW_BUS_HOURLY), keep=("run_date",))
+    columns = ["run_date", F.date_trunc("hour", "transit_ts").cast("timestamp_ntz").alias("hour_start"), "ridership"]
+    both = subway.select(F.lit("subway").alias("feed"), *columns).unionByName(bus.select(F.lit("bus").alias("feed"), *columns))
+    sums = both.groupBy("hour_start", "feed", "run_date").agg(F.sum("ridership").alias("ridership"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("event_month", F.trunc(F.to_date("hour_start"), "month"))
+        upsert_by_key(batch.sparkSession, table_dir, changed, ["hour_start", "feed"], "event_month", "run_date")
+
+    return _start(sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert), trigger)
+
+
+def read_network_hours(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Riders of each hour by feed, with the share of the buses."""
+    schema = "hour_start timestamp_ntz, feed string, ridership bigint"
+    rows = spark.read.schema(schema).parquet(table_dir) if has_files(spark, table_dir) else spark.createDataFrame([], schema)
+    riders = [F.max(F.when(F.col("feed") == feed, F.col("ridership"))).alias(f"{feed}_ridership") for feed in ("subway", "bus")]
+    return rows.groupBy("hour_start").agg(*riders).withColumn(
+        "bus_share", safe_ratio("bus_ridership", F.col("subway_ridership") + F.col("bus_ridership")))
+
+
+# ---------------------------------------------------------------- station outages
+
+def start_station_outages(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Watch for stations without riders for more than a day.
+
+    Every batch appends to ``<table_dir>/reports`` the outages that last and were not reported before.  A batch that
+    is run again after a restart finds its own reports there and repeats none.
+    """
+    typed = staging.stg_subway_hourly(landed_stream(spark, landing_dir, RAW_SUBWAY_HOURLY))
+    served = (typed.where("ridership > 0 and station_complex_id is not null").groupBy("station_complex_id", "transit_date")
+              .agg(F.min("transit_hour").alias("first_hour"), F.max("transit_hour").alias("last_hour")))
+
+    def report(batch: DataFrame, batch_id: int) -> None:
+        own = batch.sparkSession
+        changed = batch.withColumns({"_batch": F.lit(batch_id).cast("long"), "event_month": F.trunc("transit_date", "month")})
+        upsert_by_key(own, f"{table_dir}/served", changed, ["station_complex_id", "transit_date"], "event_month", "_batch")
+        lasting = read_station_outages(own, table_dir).where("back_at is null").drop("back_at")
+        new = lasting.join(read_outage_reports(own, table_dir), ["station_complex_id", "last_served"], "left_anti")
+        new.write.mode("append").parquet(f"{table_dir}/reports")
+
+    return _start(served.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(report), trigger)
+
+
+def read_outage_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Outages as they were first reported."""
+    schema, path = "station_complex_id string, last_served timestamp_ntz, hours_out bigint", f"{table_dir}/reports"
+    return spark.read.schema(schema).parquet(path) if has_files(spark, path) else spark.createDataFrame([], schema)
+
+
+def read_station_outages(spark: SparkSession, table_dir: str, longest_gap: int = 24) -> DataFrame:
+    """Spans of more than ``longest_gap`` hours (a day at least) between a station's served hours, or since its last one."""
+    schema, path = "station_complex_id string, transit_date date, first_hour bigint, last_hour bigint", f"{table_dir}/served"
+    days = spark.read.schema(schema).parquet(path) if has_files(spark, path) else spark.createDataFrame([], schema)
+    start_of = "cast(transit_date as timestamp_ntz) + make_dt_interval(0, cast({} as int))"
+    served = days.select("station_complex_id", F.expr(start_of.format("first_hour")).alias("first"),
+                         F.expr(start_of.format("last_hour")).alias("last_served"))
+    newest = F.lit(served.agg(F.max("last_served").cast("string")).first()[0]).cast("timestamp_ntz")
+    following = F.lead("first").over(Window.partitionBy("station_complex_id").orderBy("last_served"))
+    return (served.withColumn("back_at", following)
+            .withColumn("hours_out", F.timestamp_diff("HOUR", "last_served", F.coalesce("back_at", newest)))
+            .where(F.col("hours_out") > longest_gap).select("station_complex_id", "last_served", "back_at", "hours_out"))
