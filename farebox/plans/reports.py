@@ -7,6 +7,7 @@ over aggregated rows whose partitions are bounded by the number of stations, mod
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from farebox.functions.columns import safe_ratio, time_period, week_start
 from farebox.operators import transforms as T
 from farebox.plans import marts
 from farebox.plans.warehouse import by_mode, raw, typed_bridges, typed_bus, typed_subway
+from farebox.schemas import RAW_SCHEMAS
 from farebox.sources.loading import latest_snapshot, with_event_month
+from farebox.sources.tables import broadcast_small_by_key
 
 # English weekday names, Sunday first, matching day_of_week 1..7.
 WEEKDAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
@@ -379,22 +382,25 @@ def bridge_plaza_anomalies(spark: SparkSession, tables_dir: str, threshold: floa
 
 
 def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and event month: rows landed over all runs, and the share landed after the month had ended.
+    """Per feed, event month and run: rows landed, and the share that the month's first run did not have yet.
 
-    A row is late when its run date falls after the last day of its event month; rows with no stamp
-    are left out.
+    Records are compared by all their fields; of a record landed several times, the surplus over the first
+    run's is late.  Rows with no stamp are left out.
     """
     parts = []
     for table in ("raw_subway_hourly", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels"):
-        r = with_event_month(raw(spark, tables_dir, table), table).where(F.col("event_month").isNotNull())
-        late = F.to_date("run_date") > F.last_day("event_month")
-        parts.append(r.select(F.lit(table).alias("table_name"), "event_month", late.alias("_late")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    out = (rows.groupBy("table_name", "event_month")
-           .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_late").alias("late_rows")))
-    return out.withColumn("late_share", safe_ratio("late_rows", "rows"))
+        fields = [f for f in RAW_SCHEMAS[table].fieldNames() if f not in ("run_date", "chunk", "landed_at")]
+        rows = with_event_month(raw(spark, tables_dir, table), table).where(F.col("event_month").isNotNull())
+        parts.append(rows.select(F.lit(table).alias("table_name"), "event_month", "run_date",
+                                 F.md5(F.to_json(F.struct(*fields))).alias("_record")))
+    month = ["table_name", "event_month"]
+    counted = reduce(DataFrame.unionByName, parts).groupBy(*month, "run_date", "_record").agg(F.count(F.lit(1)).alias("_n"))
+    first = counted.groupBy(*month).agg(F.min("run_date").alias("_first"))
+    known = F.max(F.when(F.col("run_date") == F.col("_first"), F.col("_n"))).over(Window.partitionBy(*month, "_record"))
+    late = F.when(F.col("run_date") > F.col("_first"), F.greatest(F.col("_n") - F.coalesce("_known", F.lit(0)), F.lit(0))).otherwise(0)
+    return (counted.join(broadcast_small_by_key(first), month).withColumn("_known", known)  # one row per feed and month
+            .groupBy(*month, "run_date").agg(F.sum("_n").alias("rows"), F.sum(late).alias("late_rows"))
+            .withColumn("late_share", safe_ratio("late_rows", "rows")))
 
 
 def route_hour_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:

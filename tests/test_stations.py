@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from farebox.plans import reports, stations
+from farebox.plans.warehouse import typed_subway
+from farebox.schemas import RAW_SCHEMAS
+from farebox.sources.tables import workspace
 
 from conftest import tables_dir
 
@@ -29,8 +35,29 @@ def test_stations_are_nearest_to_their_own_type(spark):
     first = {r.station_complex_id: r.station_type for r in stations.station_day_types(spark, path).collect()}
     again = {r.station_complex_id: r.station_type for r in stations.station_day_types(spark, path).collect()}
     assert first == again and set(first.values()) == {1, 2, 3, 4, 5}
-
-
-def test_late_share_is_a_share_over_all_runs(spark):
-    shares = [r.late_share for r in reports.late_landing_report(spark, tables_dir("sf0.001")).collect()]
-    assert shares and all(0 <= s <= 1 for s in shares)
+    profile = {s: np.zeros(24) for s in first}
+    hours = typed_subway(spark, path, latest=True).groupBy("station_complex_id", "transit_hour").agg(F.sum("ridership").alias("n"))
+    for r in hours.where("n is not null").collect():
+        if r.station_complex_id in profile:
+            profile[r.station_complex_id][r.transit_hour] = r.n
+    ids = sorted(first)
+    points = np.array([profile[s] / profile[s].sum() for s in ids])
+    types = np.array([first[s] for s in ids])
+    centres = np.array([points[types == t].mean(axis=0) for t in range(1, 6)])
+    away = ((points[:, None] - centres) ** 2).sum(axis=2)
+    own = away[np.arange(len(ids)), types - 1]
+    assert (own <= away.min(axis=1) + 1e-12).mean() >= 0.99
+    assert own.sum() <= 0.95 * ((points - points.mean(axis=0)) ** 2).sum()
+
+
+def test_only_records_that_the_first_run_lacked_are_late(spark):
+    schema = RAW_SCHEMAS["raw_bus_hourly"]
+    source = workspace(spark, "late_test")
+    rides = [("r1", "1"), ("r1", "2"), ("r2", "1"), ("r2", "2"), ("r2", "2"), ("r2", "3")]
+    rows = [{"transit_timestamp": "2024-05-03T08:00:00.000", "ridership": n, "run_date": run} for run, n in rides]
+    for table in ("raw_subway_hourly", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels"):
+        given = rows if table == "raw_bus_hourly" else []
+        spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in given],
+                              schema if given else RAW_SCHEMAS[table]).write.parquet(f"{source}/{table}.parquet")
+    got = sorted((r.run_date, r.rows, r.late_rows, r.late_share) for r in reports.late_landing_report(spark, source).collect())
+    assert got == [("r1", 2, 0, 0.0), ("r2", 4, 2, 0.5)]
