@@ -64,18 +64,32 @@ _PASS = 3.0
 _BINS = 300
 
 
-def _spans(text: Column, pattern: str, kind: str) -> Column:
-    """Array of (start, rank, end, found) of all matches, in code points; the end is exclusive."""
+def _matches(text: Column, pattern: str, kind: str) -> Column:
+    """Array of (rank, gap, found) of all matches in order; ``gap`` counts the code points since the match before.
+
+    A last entry without ``found`` stands for the text after the last match.
+    """
+    entry = lambda before, found: F.struct(F.lit(KINDS.index(kind)).alias("rank"), F.length(before).alias("gap"), found.alias("found"))
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    before = F.split(text, pattern, -1)
-    lengths = F.transform(found, lambda s, i: F.struct(F.length(F.get(before, i)).alias("gap"), F.length(s).alias("long"), s.alias("found")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,found:string>>").alias("spans"))
-    step = lambda acc, x: F.struct(
-        (acc["at"] + x["gap"] + x["long"]).alias("at"),
-        F.concat(acc["spans"], F.array(F.struct((acc["at"] + x["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
-                                                (acc["at"] + x["gap"] + x["long"]).alias("end"), x["found"].alias("found")))).alias("spans"))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,found:string>>")
-    return F.when(text.rlike(pattern), F.aggregate(lengths, start, step, lambda acc: acc["spans"])).otherwise(none)
+    return F.when(text.rlike(pattern), F.zip_with(F.split(text, pattern, -1), found, entry)).otherwise(
+        F.array().cast("array<struct<rank:int,gap:int,found:string>>"))
+
+
+def _spans(scanned: DataFrame) -> DataFrame:
+    """One row (row, span) per secret of a known shape and per candidate that overlaps none.
+
+    Sums and comparisons run over each text's matches in order, so their time grows with the number of matches.
+    """
+    matches = scanned.select("row", F.posexplode("matches").alias("place", "match")).where("match.found IS NOT NULL").select("row", "place", "match.*")
+    end = F.sum(F.col("gap") + F.length("found")).over(Window.partitionBy("row", "rank").orderBy("place")).cast("int")
+    placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("found"))
+    placed = placed.where((F.col("rank") != KINDS.index("assign")) | (F.length(F.regexp_extract("found", _ASSIGN, 2)) >= 6))
+    known, own = F.col("rank") != KINDS.index("random"), Window.partitionBy("row")
+    reached = F.max(F.when(known, F.col("end"))).over(own.orderBy("start"))
+    following = F.min(F.when(known, F.col("start"))).over(own.orderBy(F.desc("start")))
+    overlaps = F.coalesce(F.col("reached") > F.col("start"), F.lit(False)) | F.coalesce(F.col("following") < F.col("end"), F.lit(False))
+    return (placed.withColumns({"reached": reached, "following": following}).where(known | ~overlaps)
+            .select("row", F.struct("start", "rank", "end", "found").alias("span")))
 
 
 def _ordinary_bits(before: str, char: str) -> float:
@@ -143,20 +157,17 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     A null text is empty and has no secrets; repeated rows are scanned each.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    value = lambda s: F.length(F.regexp_extract(s["found"], _ASSIGN, 2))
-    known = F.concat(F.filter(_spans(text, _ASSIGN, "assign"), lambda s: value(s) >= 6), _spans(text, _ACCESS, "access"),
-                     _spans(text, _HEX, "hex"))
-    scanned = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), known.alias("known"),
-                          _spans(text, _CANDIDATE, "random").alias("others"))
-    free = F.filter("others", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    scanned = stored(scanned.select("row", "id", "known", free.alias("others")), "scanned")
-    tested = _tested(scanned.select("row", F.explode("others").alias("span")).select("row", "span", "span.found"))
+    matches = F.concat(*[_matches(text, pattern, kind) for pattern, kind in zip((_ASSIGN, _ACCESS, _HEX, _CANDIDATE), KINDS)])
+    scanned = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), matches.alias("matches")), "scanned")
+    spans = stored(_spans(scanned), "spans")
+    candidate = F.col("span.rank") == KINDS.index("random")
+    tested = _tested(spans.where(candidate).select("row", "span", "span.found"))
     tested = stored(tested.select("row", "span", "passes", "size_class",
                                   F.least(F.floor(-10 * F.log10(F.greatest("chance", F.lit(1e-30)))), F.lit(_BINS)).cast("int").alias("bin")), "tested")
-    random = (tested.where("passes").join(F.broadcast(_limits(tested, rate)), "size_class").where("bin >= limit")
-              .groupBy("row").agg(F.collect_list("span").alias("random")))
-    spans = F.array_sort(F.concat("known", F.coalesce("random", F.array().cast(random.schema["random"].dataType))))
-    return scanned.join(random, "row", "left").select(F.col("id").alias(id_col), spans.alias("secrets"))
+    random = tested.where("passes").join(F.broadcast(_limits(tested, rate)), "size_class").where("bin >= limit").select("row", "span")
+    secrets = spans.where(~candidate).unionByName(random).groupBy("row").agg(F.array_sort(F.collect_list("span")).alias("secrets"))
+    none = F.array().cast(secrets.schema["secrets"].dataType)
+    return scanned.select("row", "id").join(secrets, "row", "left").select(F.col("id").alias(id_col), F.coalesce("secrets", none).alias("secrets"))
 
 
 def secret_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate: float = 0.01) -> DataFrame:
