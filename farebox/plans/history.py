@@ -9,7 +9,7 @@ from farebox.functions.columns import rounded_count
 from farebox.operators.merge import read_partitioned, replace_partitions, upsert_by_key
 from farebox.operators.transforms import deduplicate
 from farebox.plans import marts, staging
-from farebox.sources.loading import with_event_month
+from farebox.sources.loading import load_latest, with_event_month
 from farebox.sources.tables import (
     broadcast_small_by_key, cut_lineage, has_files, read_raw, workspace, write_table,
 )
@@ -173,73 +173,77 @@ def hourly_key_sums(typed: DataFrame) -> DataFrame:
             .select(*TYPED_HOURLY_KEY, "ridership", "transfers", "run_date", "event_month"))
 
 
+def new_runs(spark: SparkSession, raw: DataFrame, record: str) -> list[tuple[str, int]]:
+    """Landing runs with their row counts that the table ``record`` lacks; a run that has grown since counts as new."""
+    known = ({tuple(r) for r in spark.read.schema("run_date string, rows long").parquet(record).collect()}
+             if has_files(spark, record) else set())
+    runs = raw.where(F.col("run_date").isNotNull()).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows"))
+    return sorted({tuple(r) for r in runs.collect()} - known)
+
+
+def merge_new_runs(spark: SparkSession, raw_subway: DataFrame, path: str) -> DataFrame:
+    """Bring the keyed hourly table at ``path`` up to date; the newest run with a key sets its figures.
+
+    All new runs are read together and merged once.  They are recorded after that, so a stopped merge is
+    done again, and a finished run is not read again.
+    """
+    record = f"{path}_runs"
+    runs = new_runs(spark, raw_subway, record)
+    new = raw_subway.where(F.col("run_date").isin([run for run, _ in runs]))
+    sums = hourly_key_sums(staging.stg_subway_hourly(new, keep=("run_date",)))
+    if runs:
+        upsert_by_key(spark, path, sums, TYPED_HOURLY_KEY, "event_month", "run_date")
+        spark.createDataFrame(runs, "run_date string, rows long").write.mode("append").parquet(record)
+    table = (read_partitioned(spark, path, sums.schema) if has_files(spark, path, sums.schema)
+             else spark.createDataFrame([], sums.schema))
+    return table.drop("event_month")
+
+
 def run_merge_subway_hourly_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the landing runs in run order into a keyed hourly table; newest run wins per key."""
-    typed = staging.stg_subway_hourly(read_raw(spark, tables_dir, "raw_subway_hourly"), keep=("run_date",))
+    """Each hour, station, fare class and payment method with the figures of its newest landing run."""
     path = f"{out_dir.rstrip('/')}/subway_hourly_latest" if out_dir else workspace(spark, "subway_hourly_latest")
-    sums = hourly_key_sums(typed)
-    runs = [r[0] for r in typed.select("run_date").distinct().orderBy("run_date").collect()]
-    for run in runs:
-        upsert_by_key(spark, path, sums.where(F.col("run_date") == run), TYPED_HOURLY_KEY,
-                      "event_month", "run_date")
-    return read_partitioned(spark, path, sums.schema).drop("event_month")
+    return merge_new_runs(spark, read_raw(spark, tables_dir, "raw_subway_hourly"), path)
 
 
 # ---------------------------------------------------------------- incremental mart
 
-def _newest_snapshot_until(stations: DataFrame, run: str | None) -> tuple[str | None, DataFrame]:
-    pool = stations if run is None else stations.where(F.col("run_date") <= run)
-    newest = pool.agg(F.max("run_date")).first()[0]
-    return newest, stations.where(F.col("run_date") == newest)
-
-
 def incremental_refresh(spark: SparkSession, raw_subway: DataFrame, raw_stations: DataFrame,
                         root: str) -> DataFrame:
-    """Keep the hourly station mart current run by run, recomputing only touched event months.
+    """Keep the hourly station mart current, recomputing only the event months that new runs touched.
 
-    Per run, the months it landed are re-aggregated from that run's rows only and replace their
-    partitions of the hour-aggregate table whole; the mart partitions of those months are then
-    re-joined with the newest station snapshot.  When the snapshot itself changes, every month is
-    re-joined from the stored aggregates (never from the raw rows).  Finished runs are recorded,
-    so a restart continues after the last finished run and never applies a month twice.
+    Months whose newest run is new are aggregated from that run's rows, all in one pass, and replace their
+    partitions of the hour-aggregate table whole; a late older run therefore changes nothing.  The mart
+    partitions of those months are then joined with the newest station snapshot.  When the snapshot itself
+    changes, every month is joined again from the stored aggregates (never from the raw rows).  Runs are
+    recorded last, so a restart does a stopped refresh again and never applies a month twice.
     """
-    peak_path, mart_path, done_path = f"{root}/peak_hours", f"{root}/mart", f"{root}/runs_done"
-    done_schema = "run_date string, snapshot string"
-    done = (spark.read.schema(done_schema).parquet(done_path) if has_files(spark, done_path)
-            else spark.createDataFrame([], done_schema))
-    finished = {r["run_date"]: r["snapshot"] for r in done.collect()}
-    last_snapshot = finished[max(finished)] if finished else None
-    runs = [r[0] for r in raw_subway.select("run_date").distinct().orderBy("run_date").collect()]
-    peak_schema = None
-    for run in runs:
-        if run in finished:
-            continue
-        batch = staging.stg_subway_hourly(raw_subway.where(F.col("run_date") == run))
-        peak = cut_lineage(marts.int_subway_peak_hours(batch)
-                           .withColumn("event_month", F.trunc("transit_date", "month")))
-        peak_schema = peak.schema
+    peak_path, mart_path, record = f"{root}/peak_hours", f"{root}/mart", f"{root}/runs_done"
+    runs = new_runs(spark, raw_subway, record)
+    last_snapshot = (spark.read.schema("snapshot string").parquet(record).agg(F.max("snapshot")).first()[0]
+                     if has_files(spark, record) else None)
+    snapshot = raw_stations.agg(F.max("run_date")).first()[0]
+    stations = staging.stg_stations(raw_stations.where(F.col("run_date") == snapshot))
+    newest = load_latest(raw_subway, "raw_subway_hourly").where(F.col("run_date").isin([run for run, _ in runs]))
+    peak = (marts.int_subway_peak_hours(staging.stg_subway_hourly(newest))
+            .withColumn("event_month", F.trunc("transit_date", "month")))
+    months = []
+    if runs:
+        peak = cut_lineage(peak)
         months = [r[0] for r in peak.select("event_month").distinct().collect()]
         replace_partitions(peak, peak_path, "event_month")
-        snapshot, stations = _newest_snapshot_until(raw_stations, run)
-        stored = read_partitioned(spark, peak_path, peak_schema)
-        if snapshot != last_snapshot:
-            stored_months = stored
-        else:
-            stored_months = stored.where(F.col("event_month").isin(months))
-        fact = marts.fct_hourly_station_ridership(stored_months, staging.stg_stations(stations))
-        fact = fact.withColumn("event_month", F.trunc("transit_date", "month"))
+    stored = (read_partitioned(spark, peak_path, peak.schema) if has_files(spark, peak_path, peak.schema)
+              else spark.createDataFrame([], peak.schema))
+    if snapshot == last_snapshot:
+        stored = stored.where(F.col("event_month").isin(months))
+    fact = (marts.fct_hourly_station_ridership(stored, stations)
+            .withColumn("event_month", F.trunc("transit_date", "month")))
+    if runs or snapshot != last_snapshot:
         replace_partitions(fact, mart_path, "event_month")
-        spark.createDataFrame([(run, snapshot)], done_schema).write.mode("append").parquet(done_path)
-        last_snapshot = snapshot
-    newest, stations = _newest_snapshot_until(raw_stations, None)
-    if newest != last_snapshot and has_files(spark, peak_path):
-        stored = spark.read.parquet(peak_path)
-        fact = marts.fct_hourly_station_ridership(stored, staging.stg_stations(stations))
-        replace_partitions(fact.withColumn("event_month", F.trunc("transit_date", "month")), mart_path,
-                           "event_month")
-    return spark.read.parquet(mart_path).drop("event_month").select(
-        "transit_date", "station_complex_id", "station_complex_name", "transit_hour", "time_period",
-        "total_ridership", "borough", "latitude", "longitude")
+        done = [(*run, snapshot) for run in runs or [(None, None)]]
+        spark.createDataFrame(done, "run_date string, rows long, snapshot string").write.mode("append").parquet(record)
+    mart = (read_partitioned(spark, mart_path, fact.schema) if has_files(spark, mart_path, fact.schema)
+            else spark.createDataFrame([], fact.schema))
+    return mart.drop("event_month")
 
 
 def run_incremental_refresh_hourly_mart(spark: SparkSession, tables_dir: str,
