@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.plans import checks, daily, forecast, history, network, reports, stations, usage, warehouse
+from farebox.plans import checks, daily, flows, forecast, history, network, reports, stations, usage, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -62,6 +62,8 @@ def jobs() -> dict[str, Job]:
         "conform_station_names": stations.conform_station_names,
         "dashboard_ridership_cube": stations.dashboard_ridership_cube,
         "station_day_types": stations.station_day_types,
+        "closure_diversion": flows.closure_diversion,
+        "estimate_station_flows": flows.estimate_station_flows,
     }
     for name in ("extract_month_windows", "dedupe_stations_latest", "union_hourly_feeds",
                  "union_raw_by_pattern", "pivot_payment_methods", "unpivot_bridge_classes",

@@ -9,7 +9,7 @@ recomputes the last round.  The loop count is the graph's diameter, not its size
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.transforms import haversine_distance, KM_PER_MILE
@@ -156,14 +156,16 @@ def _outside_bound_mi(size: float) -> F.Column:
     return bound * F.lit(3961.0)
 
 
-def nearest_by_grid(positions: DataFrame, cell: float = GRID_CELL_DEGREES, growth: float = GRID_GROWTH) -> DataFrame:
-    """Exact nearest other complex per complex without forming all pairs.
+def nearest_by_grid(positions: DataFrame, cell: float = GRID_CELL_DEGREES, growth: float = GRID_GROWTH,
+                    count: int = 1) -> DataFrame:
+    """Exact nearest ``count`` other complexes per complex (fewer if there are fewer) without forming all pairs.
 
     Each round joins every unresolved point with the points of its 3 x 3 block of grid cells (an
-    equi-join on cell keys).  A point is resolved when its best candidate is strictly closer than
+    equi-join on cell keys).  A point is resolved when its last wanted candidate is strictly closer than
     anything outside the block can be, so ties are complete and broken by the smallest id.  The rest
     retry on a coarser grid; once cells span the globe every point is compared with all others.
     """
+    same_point = Window.partitionBy("complex_id")
     pending = positions.select("complex_id", "lat", "lon")
     found: list[DataFrame] = []
     size = cell
@@ -184,12 +186,13 @@ def nearest_by_grid(positions: DataFrame, cell: float = GRID_CELL_DEGREES, growt
                                                    F.col("cj").alias("kj"))
             cand = probes.join(others, ["ki", "kj"]).where(F.col("complex_id") != F.col("other"))
         dist = haversine_distance("lat", "lon", "o_lat", "o_lon", "mi")
-        best = (cand.groupBy("complex_id", "_bound")
-                .agg(F.min(F.struct(dist.alias("distance_mi"), F.col("other"))).alias("_b")))
+        best = (cand.select("complex_id", "_bound", F.col("other").alias("nearest_id"), dist.alias("distance_mi"))
+                .withColumn("_rank", F.row_number().over(same_point.orderBy("distance_mi", "nearest_id")))
+                .where(F.col("_rank") <= count))
         if not last_round:
-            best = best.where(F.col("_b.distance_mi") < F.col("_bound"))
-        best = cut_lineage(best.select("complex_id", F.col("_b.other").alias("nearest_id"),
-                                       F.col("_b.distance_mi").alias("distance_mi")))
+            last_wanted = F.max(F.when(F.col("_rank") == count, F.col("distance_mi"))).over(same_point)
+            best = best.withColumn("_last", last_wanted).where(F.col("_last") < F.col("_bound"))
+        best = cut_lineage(best.select("complex_id", "nearest_id", "distance_mi"))
         found.append(best)
         if last_round:
             break
