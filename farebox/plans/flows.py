@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import safe_ratio
@@ -10,7 +10,7 @@ from farebox.plans.network import complex_positions, nearest_by_grid, pair_dista
 from farebox.plans.stations import both_years, closures
 from farebox.plans.warehouse import typed_subway
 from farebox.sources.loading import latest_snapshot
-from farebox.sources.tables import cut_lineage, read_raw
+from farebox.sources.tables import cut_lineage, read_raw, workspace, write_table
 
 #: Stations that are compared with a closed one.
 NEIGHBOURS = 3
@@ -18,8 +18,8 @@ NEIGHBOURS = 3
 MORNING, EVENING = (7, 9), (17, 19)
 #: Distance over which the readiness to travel falls to 1/e.
 REACH_MI = 5.0
-#: Largest relative error of a station's arrivals, and the most balancing sweeps before giving up.
-TOLERANCE, MOST_SWEEPS = 1e-7, 200
+#: Largest relative change of a station's factor over one job's sweeps that counts as balanced, and the most balancing sweeps before giving up.
+TOLERANCE, MOST_SWEEPS = 1e-5, 200
 #: Sweeps planned as one Spark job.
 SWEEPS_A_JOB = 5
 
@@ -76,33 +76,43 @@ def trip_weights(positions: DataFrame) -> DataFrame:
             .select("origin_id", "destination_id", F.exp(-F.col("distance_mi") / REACH_MI).alias("weight")))
 
 
+def balancing(pairs: DataFrame, factors: DataFrame, given: str, wanted: str, total: str) -> DataFrame:
+    """The factor of every ``wanted`` station with which its flows add up to ``total``, from those of the ``given`` ones."""
+    return (pairs.join(factors, given).groupBy(wanted)
+            .agg(F.try_divide(F.max(total), F.sum(F.col("weight") * F.col("factor"))).alias("factor")))
+
+
 def balanced_flows(weights: DataFrame, departures: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Flows in proportion to ``weights`` that add up to every origin's departures and destination's arrivals.
 
     ``departures`` (origin_id, departures) and ``arrivals`` (destination_id, arrivals) hold positive numbers;
-    arrivals are scaled to the total of departures.  Flows are scaled to the arrivals and to the departures in
-    turn, which keeps their form of origin factor x destination factor x weight and tends to the only solution.
-    Every sweep moves the table of pairs twice; it is as large as the result.  Raises ``ValueError`` when stations
-    lie so far apart that no balance is reached.
+    arrivals are scaled to the total of departures.  A flow is origin factor x destination factor x weight; the
+    factors of either side are set from those of the other in turn, which tends to the only solution.  Sums over
+    pairs combine before they shuffle, so a sweep moves one number for each station.  Raises ``ValueError`` when
+    stations lie so far apart that no balance is reached.
     """
     sums = (departures.agg(F.sum("departures")).first()[0], arrivals.agg(F.sum("arrivals")).first()[0])
     if None in sums:
         return weights.select("origin_id", "destination_id", F.col("weight").alias("flow")).where("false")
-    flows = (weights.join(departures, "origin_id").join(arrivals, "destination_id")
-             .select("origin_id", "destination_id", F.col("weight").alias("flow"), F.col("departures").cast("double"),
-                     (F.col("arrivals") * F.lit(float(sums[0]) / float(sums[1]))).alias("arrivals")))
-    flow = F.col("flow")
-    arriving = F.sum("flow").over(Window.partitionBy("destination_id"))
-    departing = F.sum("flow").over(Window.partitionBy("origin_id"))
+
+    def stored(df: DataFrame) -> DataFrame:  # files, unlike checkpoints, tell Spark the size to plan joins by
+        return write_table(df, workspace(df.sparkSession, "station_flows"))
+
+    pairs = stored(weights.join(departures, "origin_id").join(arrivals, "destination_id")
+                   .select("origin_id", "destination_id", "weight", F.col("departures").cast("double"),
+                           (F.col("arrivals") * F.lit(float(sums[0]) / float(sums[1]))).alias("arrivals")))
+    leaving = departures.select("origin_id", F.lit(1.0).alias("factor"))
     for _ in range(0, MOST_SWEEPS, SWEEPS_A_JOB):
+        before = leaving.withColumnRenamed("factor", "_before")
         for _ in range(SWEEPS_A_JOB):
-            flows = (flows.withColumn("_sum", arriving)
-                     .withColumn("_error", F.abs(F.col("_sum") / F.col("arrivals") - 1))
-                     .withColumn("flow", F.try_divide(flow * F.col("arrivals"), F.col("_sum")))
-                     .withColumn("flow", F.try_divide(flow * F.col("departures"), departing)))
-        flows = cut_lineage(flows)
-        if flows.where(flow.isNull() | (F.col("_error") > TOLERANCE)).isEmpty():
-            return flows.select("origin_id", "destination_id", "flow")
+            coming = balancing(pairs, leaving, "origin_id", "destination_id", "arrivals")
+            leaving = balancing(pairs, coming, "destination_id", "origin_id", "departures")
+        leaving = stored(leaving)
+        steady = F.abs(F.try_divide("factor", "_before") - 1) <= TOLERANCE
+        if leaving.join(before, "origin_id").where(~F.coalesce(steady, F.lit(False))).isEmpty():
+            coming = balancing(pairs, leaving, "origin_id", "destination_id", "arrivals")
+            return (pairs.join(leaving.withColumnRenamed("factor", "_leaving"), "origin_id").join(coming, "destination_id")
+                    .select("origin_id", "destination_id", (F.col("weight") * F.col("_leaving") * F.col("factor")).alias("flow")))
     raise ValueError("flows do not balance: some stations lie too far from all others")
 
 
