@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from farebox.functions.columns import (
     decimal_value, plain_integer, rounded_count, stamp_date, wallclock,
 )
+from farebox.sources.tables import write_folders
 
 
 def _hourly_time_columns(raw: DataFrame) -> DataFrame:
@@ -119,8 +120,7 @@ def split_bad_rows(raw: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
     """
     tagged = raw.withColumn("reason", subway_row_problem(raw))
     verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    (tagged.withColumn("verdict", verdict).write.mode("overwrite").partitionBy("verdict")
-     .parquet(root))
+    write_folders(tagged.withColumn("verdict", verdict), root, ["verdict"], mode="overwrite")
     spark = raw.sparkSession
     written = spark.read.schema(StructType([*tagged.schema.fields, StructField("verdict", StringType())])).parquet(root)
     return (written.where("verdict = 'clean'").drop("reason", "verdict"),
