@@ -385,22 +385,27 @@ def late_landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, event month and run: rows landed, and the share that the month's first run did not have yet.
 
     Records are compared by all their fields; of a record landed several times, the surplus over the first
-    run's is late.  Rows with no stamp are left out.
+    run's is late.  Rows with no stamp are left out.  A month that only one run landed has nothing late, so
+    only the others' records are compared, each sent once, as a hash, to the task that counts its copies.
     """
     parts = []
+    slot = ["event_month", "run_date"]
     for table in ("raw_subway_hourly", "raw_bus_hourly", "raw_daily_ridership", "raw_bridges_tunnels"):
         fields = [f for f in RAW_SCHEMAS[table].fieldNames() if f not in ("run_date", "chunk", "landed_at")]
         rows = with_event_month(raw(spark, tables_dir, table), table).where(F.col("event_month").isNotNull())
-        parts.append(rows.select(F.lit(table).alias("table_name"), "event_month", "run_date",
-                                 F.md5(F.to_json(F.struct(*fields))).alias("_record")))
-    month = ["table_name", "event_month"]
-    counted = reduce(DataFrame.unionByName, parts).groupBy(*month, "run_date", "_record").agg(F.count(F.lit(1)).alias("_n"))
-    first = counted.groupBy(*month).agg(F.min("run_date").alias("_first"))
-    known = F.max(F.when(F.col("run_date") == F.col("_first"), F.col("_n"))).over(Window.partitionBy(*month, "_record"))
-    late = F.when(F.col("run_date") > F.col("_first"), F.greatest(F.col("_n") - F.coalesce("_known", F.lit(0)), F.lit(0))).otherwise(0)
-    return (counted.join(broadcast_small_by_key(first), month).withColumn("_known", known)  # one row per feed and month
-            .groupBy(*month, "run_date").agg(F.sum("_n").alias("rows"), F.sum(late).alias("late_rows"))
-            .withColumn("late_share", safe_ratio("late_rows", "rows")))
+        landed = rows.groupBy(*slot).agg(F.count(F.lit(1)).alias("rows"))
+        again = (landed.groupBy("event_month").agg(F.min("run_date").alias("_first"), F.count("run_date").alias("_runs"))
+                 .where("_runs > 1"))
+        counted = (rows.join(broadcast_small_by_key(again), "event_month")  # one row per month
+                   .select(*slot, (F.col("run_date") == F.col("_first")).alias("_is_first"),
+                           F.unhex(F.md5(F.to_json(F.struct(*fields)))).alias("_record"))
+                   .repartition("_record").groupBy("_record", *slot, "_is_first").agg(F.count(F.lit(1)).alias("_n")))
+        known = F.coalesce(F.max(F.when(F.col("_is_first"), F.col("_n"))).over(Window.partitionBy("_record")), F.lit(0))
+        late = (counted.withColumn("_late", F.greatest(F.col("_n") - known, F.lit(0))).where(~F.col("_is_first"))
+                .groupBy(*slot).agg(F.sum("_late").alias("_late")))
+        parts.append(landed.join(broadcast_small_by_key(late), slot, "left")  # one row per month and run
+                     .select(F.lit(table).alias("table_name"), *slot, "rows", F.coalesce("_late", F.lit(0)).alias("late_rows")))
+    return reduce(DataFrame.unionByName, parts).withColumn("late_share", safe_ratio("late_rows", "rows"))
 
 
 def route_hour_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
