@@ -37,7 +37,7 @@ def run(job: str, folder: str) -> None:
     spark.stop()
 
 
-@pytest.mark.parametrize("job", ["quarantine_bad_hourly_rows", "late_landing_report"])
+@pytest.mark.parametrize("job", ["quarantine_bad_hourly_rows", "late_landing_report", "publish_raw_versions"])
 def test_rows_are_neither_spilled_nor_shuffled_whole(job):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
